@@ -15,7 +15,9 @@ from fxledger.operators.joins import broadcast_if_small
 from fxledger.operators.rates import ARRIVAL_ORDER
 from fxledger.schemas import MONEY, RATE
 
-ONE_RATE = F.lit(1).cast(RATE)
+
+def one_rate():
+    return F.lit(1).cast(RATE)
 
 
 def _rate_table(rates: DataFrame, rate_col: str, alias: str) -> DataFrame:
@@ -35,7 +37,7 @@ def convert_to_usd(valid: DataFrame, rates: DataFrame, rate_col: str = "units_pe
         *valid.columns,
         F.when(use, exact_divide_to_cents(F.col("amount"), F.col("_rate")))
         .otherwise(F.col("amount")).cast(MONEY).alias("usd_amount"),
-        F.when(use, F.col("_rate")).otherwise(ONE_RATE).cast(RATE).alias("fx_rate"),
+        F.when(use, F.col("_rate")).otherwise(one_rate()).cast(RATE).alias("fx_rate"),
     )
 
 
@@ -48,7 +50,7 @@ def convert_direct_quote(valid: DataFrame, rates: DataFrame, quote_col: str = "u
         "transaction_id", "currency", "amount",
         F.when(has, bround_money(F.col("amount") * F.col("_quote")))
         .otherwise(F.col("amount")).cast(MONEY).alias("usd_amount"),
-        F.when(has, F.col("_quote")).otherwise(ONE_RATE).cast(RATE).alias("fx_rate"),
+        F.when(has, F.col("_quote")).otherwise(one_rate()).cast(RATE).alias("fx_rate"),
     )
 
 
@@ -63,7 +65,7 @@ def convert_cross(valid: DataFrame, rates: DataFrame, target: str = "JPY",
     source = _rate_table(rates, rate_col, "_src")
     tgt = rates.where(F.col("currency") == target).agg(F.max(rate_col)).scalar()
     joined = usd.join(source, usd["currency"] == source["_src_cur"], "left")
-    src = F.coalesce(F.col("_src"), ONE_RATE)
+    src = F.coalesce(F.col("_src"), one_rate())
     u = F.col("usd_amount")
     converted = (
         F.when(F.col("currency") == target, F.col("amount"))
@@ -72,9 +74,9 @@ def convert_cross(valid: DataFrame, rates: DataFrame, target: str = "JPY",
         .otherwise(bround_money(u * tgt))
     )
     rate = (
-        F.when(F.col("currency") == target, ONE_RATE)
+        F.when(F.col("currency") == target, one_rate())
         .when(F.lit(target) == "USD", src)
-        .when(tgt.isNull(), ONE_RATE)
+        .when(tgt.isNull(), one_rate())
         .otherwise(F.round(F.try_divide(tgt, src), 6))
     )
     return joined.select(
@@ -137,7 +139,7 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
     dflt = F.when(F.col("_dflt") != 0, F.col("_dflt"))
     source = (F.when(F.col("currency") == "USD", "base").when(live.isNotNull(), "live")
               .when(dflt.isNotNull(), "default").otherwise("unknown"))
-    rate = (F.when(F.col("currency") == "USD", ONE_RATE).when(live.isNotNull(), live)
-            .when(dflt.isNotNull(), dflt).otherwise(ONE_RATE)).cast(RATE)
+    rate = (F.when(F.col("currency") == "USD", one_rate()).when(live.isNotNull(), live)
+            .when(dflt.isNotNull(), dflt).otherwise(one_rate())).cast(RATE)
     out = tx.select(*valid.columns, rate.alias("fx_rate"), source.alias("rate_source"))
     return out.withColumn("usd_amount", exact_divide_to_cents(F.col("amount"), F.col("fx_rate")).cast(MONEY))

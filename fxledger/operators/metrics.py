@@ -16,7 +16,9 @@ from fxledger import params
 from fxledger.functions import as_of_literal
 from fxledger.schemas import MONEY_TOTAL, RATE
 
-ZERO = F.lit(0).cast(MONEY_TOTAL)
+
+def zero():
+    return F.lit(0).cast(MONEY_TOTAL)
 
 
 def trailing_window(facts: DataFrame, hours: int = 24, as_of: datetime = params.DEFAULT_AS_OF,
@@ -27,7 +29,7 @@ def trailing_window(facts: DataFrame, hours: int = 24, as_of: datetime = params.
 
 def revenue_sum(c: str = "usd_amount") -> Column:
     """Sum of non-null USD amounts, 0 when there are none."""
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY_TOTAL)
+    return F.coalesce(F.sum(c), zero()).cast(MONEY_TOTAL)
 
 
 def total_revenue(window: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def revenue_metrics(window: DataFrame) -> DataFrame:
     zero_total = spark.range(1).select(
         F.lit("total").alias("metric"), F.lit(None).cast("string").alias("country"),
         F.lit(None).cast("string").alias("currency"), F.lit(None).cast("timestamp").alias("hour"),
-        ZERO.alias("revenue"), F.lit(0).cast("bigint").alias("transactions"))
+        zero().alias("revenue"), F.lit(0).cast("bigint").alias("transactions"))
     has_total = long.where(F.col("metric") == "total").select("metric")
     return long.unionByName(zero_total.join(has_total, "metric", "left_anti"))
 
@@ -153,7 +155,7 @@ def metrics_history(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, ho
     w = Window.orderBy("bucket").rowsBetween(-hours, -1)
     sampled = dense.select(
         F.col("bucket").alias("sampled_at"),
-        F.coalesce(F.sum("rev").over(w), ZERO).cast(MONEY_TOTAL).alias("revenue"),
+        F.coalesce(F.sum("rev").over(w), zero()).cast(MONEY_TOTAL).alias("revenue"),
         F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint").alias("transactions"))
     # The instant one hour past the last bucket and beyond need the sequence to
     # reach as_of; windows after the data are empty and dropped here.
