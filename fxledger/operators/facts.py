@@ -14,8 +14,10 @@ from fxledger.operators.conversion import convert_to_usd
 from fxledger.operators.validation import judge_transactions
 
 
-def revenue_facts(converted: DataFrame, processed_at: datetime | Column = params.DEFAULT_AS_OF) -> DataFrame:
-    """The nine fact columns; category, batch label and ordering columns are dropped."""
+def revenue_facts(converted: DataFrame, processed_at: datetime | Column = params.DEFAULT_AS_OF,
+                  extra: tuple[Column, ...] = ()) -> DataFrame:
+    """The nine fact columns (plus ``extra``); category, batch label and
+    ordering columns are dropped."""
     stamp = processed_at if isinstance(processed_at, Column) else as_of_literal(processed_at)
     return converted.select(
         "transaction_id", "user_id", "country",
@@ -23,7 +25,7 @@ def revenue_facts(converted: DataFrame, processed_at: datetime | Column = params
         F.col("amount").alias("original_amount"),
         "usd_amount", "fx_rate",
         F.col("transaction_time").alias("transaction_date"),
-        stamp.alias("processed_at"))
+        stamp.alias("processed_at"), *extra)
 
 
 RAW_FIELDS = ["transaction_id", "user_id", "country", "currency", "amount",

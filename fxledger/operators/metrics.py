@@ -58,10 +58,10 @@ def hourly_trends(window: DataFrame) -> DataFrame:
 def revenue_metrics(window: DataFrame) -> DataFrame:
     """Total, by-country, by-currency and hourly revenue in long form, from one
     scan: the four groupings are grouping sets of a single aggregate."""
-    hour = F.date_trunc("hour", "transaction_date").alias("hour")
-    grouped = window.groupingSets(
-        [[], [F.col("country")], [F.col("original_currency")], [hour]],
-        F.col("country"), F.col("original_currency"), hour,
+    keyed = window.withColumn("hour", F.date_trunc("hour", "transaction_date"))
+    grouped = keyed.groupingSets(
+        [[], [F.col("country")], [F.col("original_currency")], [F.col("hour")]],
+        F.col("country"), F.col("original_currency"), F.col("hour"),
     ).agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("n"),
           F.grouping_id().alias("gid"))
     # grouping_id bits (country, currency, hour): 7 = total, 3 = country, 5 = currency, 6 = hour.
@@ -160,3 +160,111 @@ def metrics_history(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, ho
     # The instant one hour past the last bucket and beyond need the sequence to
     # reach as_of; windows after the data are empty and dropped here.
     return sampled.where(F.col("transactions") > 0).orderBy(F.desc("sampled_at")).limit(keep)
+
+
+# Reference SQL (DuckDB) for the stored-fact questions with their default
+# parameters (as_of 2025-03-31 00:00 UTC, 24 hours), over ``fact_store``.
+# Times are returned as UTC wall-clock timestamps.
+_WINDOW_24H = "transaction_date >= TIMESTAMPTZ '2025-03-30 00:00:00+00'"
+
+TRAILING_WINDOW_SQL = f"""
+SELECT transaction_id, user_id, country, original_currency, original_amount, usd_amount, fx_rate,
+       transaction_date AT TIME ZONE 'UTC' AS transaction_date,
+       processed_at AT TIME ZONE 'UTC' AS processed_at
+FROM fact_store WHERE {_WINDOW_24H}
+"""
+
+TOTAL_REVENUE_SQL = f"""
+SELECT coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS total_revenue
+FROM fact_store WHERE {_WINDOW_24H}
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT country, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue
+FROM fact_store WHERE {_WINDOW_24H}
+GROUP BY country ORDER BY revenue DESC, country
+"""
+
+REVENUE_BY_CURRENCY_SQL = f"""
+SELECT original_currency AS currency, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue
+FROM fact_store WHERE {_WINDOW_24H}
+GROUP BY original_currency ORDER BY revenue DESC, currency
+"""
+
+HOURLY_TRENDS_SQL = f"""
+SELECT date_trunc('hour', transaction_date AT TIME ZONE 'UTC') AS hour,
+       coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue, count(*)::BIGINT AS transactions
+FROM fact_store WHERE {_WINDOW_24H}
+GROUP BY 1 ORDER BY hour DESC
+"""
+
+REVENUE_METRICS_SQL = f"""
+WITH w AS (SELECT * FROM fact_store WHERE {_WINDOW_24H})
+SELECT 'total' AS metric, NULL::VARCHAR AS country, NULL::VARCHAR AS currency, NULL::TIMESTAMP AS hour,
+       coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue, count(*)::BIGINT AS transactions FROM w
+UNION ALL
+SELECT 'country', country, NULL, NULL, coalesce(sum(usd_amount), 0)::DECIMAL(28,2), NULL
+FROM w GROUP BY country
+UNION ALL
+SELECT 'currency', NULL, original_currency, NULL, coalesce(sum(usd_amount), 0)::DECIMAL(28,2), NULL
+FROM w GROUP BY original_currency
+UNION ALL
+SELECT 'hour', NULL, NULL, date_trunc('hour', transaction_date AT TIME ZONE 'UTC'),
+       coalesce(sum(usd_amount), 0)::DECIMAL(28,2), count(*)::BIGINT
+FROM w GROUP BY 4
+"""
+
+REVENUE_KPIS_SQL = f"""
+SELECT coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS total_revenue,
+       count(DISTINCT country)::BIGINT AS active_countries,
+       count(DISTINCT original_currency)::BIGINT AS active_currencies,
+       count(*)::BIGINT AS transactions
+FROM fact_store WHERE {_WINDOW_24H}
+"""
+
+CURRENCY_SHARE_SQL = f"""
+WITH by_cur AS (
+  SELECT original_currency AS currency, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue
+  FROM fact_store WHERE {_WINDOW_24H} GROUP BY original_currency),
+tot AS (SELECT coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS t FROM fact_store WHERE {_WINDOW_24H})
+SELECT currency, revenue, CASE WHEN t = 0 THEN NULL ELSE revenue::DOUBLE / t::DOUBLE END AS share
+FROM by_cur, tot ORDER BY revenue DESC, currency
+"""
+
+TOP_COUNTRIES_SQL = REVENUE_BY_COUNTRY_SQL + " LIMIT 10"
+
+TOP_USERS_SQL = f"""
+SELECT user_id, sum(usd_amount)::DECIMAL(28,2) AS total_spent, count(*)::BIGINT AS transactions,
+       count(DISTINCT country)::BIGINT AS countries
+FROM fact_store WHERE {_WINDOW_24H}
+GROUP BY user_id ORDER BY total_spent DESC NULLS LAST, user_id LIMIT 10
+"""
+
+# The mean rate is rounded half-up to six places with integer arithmetic, so
+# no binary floating point enters the comparison.
+HOURLY_ROLLUP_SQL = """
+WITH g AS (
+  SELECT date_trunc('hour', transaction_date AT TIME ZONE 'UTC') AS hour_timestamp, country,
+         original_currency AS currency, sum(usd_amount)::DECIMAL(28,2) AS total_usd,
+         count(*)::BIGINT AS transaction_count,
+         sum((fx_rate * 1000000)::HUGEINT) AS s, count(fx_rate) AS n
+  FROM fact_store WHERE transaction_date >= TIMESTAMPTZ '2025-03-29 00:00:00+00'
+  GROUP BY 1, 2, 3)
+SELECT hour_timestamp, country, currency, total_usd, transaction_count,
+       CASE WHEN n = 0 THEN NULL ELSE
+         (((2 * s + n) // (2 * n))::DECIMAL(18,0) * 0.000001)::DECIMAL(12,6) END AS avg_fx_rate,
+       TIMESTAMP '2025-03-31 00:00:00' AS created_at
+FROM g
+"""
+
+METRICS_HISTORY_SQL = """
+WITH f AS (
+  SELECT transaction_date AT TIME ZONE 'UTC' AS t, usd_amount FROM fact_store
+  WHERE transaction_date < TIMESTAMPTZ '2025-03-31 00:00:00+00'),
+s AS (
+  SELECT unnest(generate_series((SELECT date_trunc('hour', min(t)) FROM f),
+                                TIMESTAMP '2025-03-31 00:00:00', INTERVAL 1 HOUR)) AS sampled_at)
+SELECT sampled_at, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue, count(*)::BIGINT AS transactions
+FROM s JOIN f ON f.t >= s.sampled_at - INTERVAL 24 HOUR AND f.t < s.sampled_at
+GROUP BY sampled_at ORDER BY sampled_at DESC LIMIT 100
+"""

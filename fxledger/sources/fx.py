@@ -54,5 +54,16 @@ def read_fx_topic(spark: SparkSession, *, path: str | None = None,
         )
     if path is None:
         raise ValueError("give a path or kafka_options")
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schemas.FX_MESSAGES).parquet(path)
+    if streaming:
+        from fxledger.sources.tables import read_stream
+        return read_stream(spark, path, schemas.FX_MESSAGES)
+    return spark.read.schema(schemas.FX_MESSAGES).parquet(path)
+
+
+# Reference SQL (DuckDB) for the accepted FX messages, over ``fx_feed``.
+FILTER_FX_MESSAGES_SQL = """
+SELECT msg_offset, topic_partition, received_at AT TIME ZONE 'UTC' AS received_at, value
+FROM fx_feed
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+  AND json_exists(value, '$.timestamp') AND json_array_length(json_keys(value)) > 1
+"""

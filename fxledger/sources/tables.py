@@ -57,3 +57,23 @@ class Tables:
 
     def rollup(self) -> DataFrame:
         return read_rollup(self.spark, self.path("rollup_store"))
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet file stream over ``path`` with a declared schema.
+
+    A folder is watched for new files; a single file is read through its
+    folder with a file-name filter, since file streams watch folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
