@@ -146,3 +146,79 @@ def to_usd(amount_: Decimal, currency: str, rates: dict) -> tuple[Decimal, Decim
 
 def half_up(v: Decimal, places: int) -> Decimal:
     return v.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
+KNOWN_RATES = {"USD", "EUR", "GBP", "JPY", "AUD", "CAD", "CHF", "CNY", "INR"}
+RATE_TEXT = regex.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def rate_of(v):
+    """A JSON value as a decimal(12,6) rate, or None."""
+    import json as _json
+    if isinstance(v, bool) or v is None or not isinstance(v, (int, float, str)):
+        return None
+    text = v if isinstance(v, str) else _json.dumps(v)
+    if not RATE_TEXT.fullmatch(text):
+        return None
+    r = half_up(Decimal(text), 6)
+    return None if abs(r) >= Decimal("1000000") else r
+
+
+def fx_ticks(messages: list[dict]) -> list[dict]:
+    """All ticks of accepted messages: one per message and non-timestamp key."""
+    import json as _json
+    out = []
+    for m in messages:
+        try:
+            obj = _json.loads(m["value"]) if m["value"] else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or "timestamp" not in obj or len(obj) < 2:
+            continue
+        ts = obj["timestamp"]
+        t = event_time(ts) if isinstance(ts, str) else None
+        received = m["received_at"].replace(tzinfo=None)
+        t = t or received
+        numeric = all(rate_of(v) is not None for k, v in obj.items() if k != "timestamp")
+        for k, v in obj.items():
+            if k == "timestamp":
+                continue
+            out.append({"msg_offset": m["msg_offset"], "topic_partition": m["topic_partition"],
+                        "received_at": received, "currency": k, "rate": rate_of(v), "rate_time": t,
+                        "numeric_message": numeric})
+    return out
+
+
+def fx_error(t: dict, as_of=AS_OF):
+    if t["currency"] not in KNOWN_RATES:
+        return "unknown_currency"
+    if t["rate"] is None or not t["rate"] > 0:
+        return "invalid_rate"
+    if t["rate_time"] > as_of:
+        return "future_timestamp"
+    return None
+
+
+def first_stored(ticks: list[dict]) -> dict:
+    """(currency, rate_time) -> rate of the tick earliest in arrival order."""
+    best = {}
+    for t in ticks:
+        if t["rate"] is None:
+            continue
+        k = (t["currency"], t["rate_time"])
+        o = (t["received_at"], t["topic_partition"], t["msg_offset"])
+        if k not in best or o < best[k][0]:
+            best[k] = (o, t["rate"])
+    return {k: v[1] for k, v in best.items()}
+
+
+def latest_by_currency(ticks: list[dict]) -> dict:
+    """currency -> (rate, rate_time) of its last tick in (rate_time, partition, offset) order."""
+    best = {}
+    for t in ticks:
+        if t["rate"] is None:
+            continue
+        o = (t["rate_time"], t["topic_partition"], t["msg_offset"])
+        if t["currency"] not in best or o > best[t["currency"]][0]:
+            best[t["currency"]] = (o, t["rate"], t["rate_time"])
+    return {c: (v[1], v[2]) for c, v in best.items()}
