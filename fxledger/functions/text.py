@@ -8,8 +8,13 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, newlines, no-break spaces ...).
-_EDGE_WS = r"(?U)^\s+|\s+\z"
+# The Unicode White_Space characters, as a regex class body: tab, line feed,
+# vertical tab, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, en quad to hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+WS_CLASS = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# Leading or trailing Unicode white space.
+_EDGE_WS = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+\z"
 # Maximal runs of letters, and the runs between them.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 # Anything that is not a Unicode letter, a Unicode digit, underscore or hyphen.
@@ -36,10 +41,13 @@ def map_literal(mapping: Mapping[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
 
 
-def lookup_alias(raw: Column, aliases: Mapping[str, str], unknown: str = "UNKNOWN") -> Column:
+def lookup_alias(raw: Column, aliases: Mapping[str, str], unknown: str = "UNKNOWN",
+                 stripped: Column | None = None) -> Column:
     """Standardise a code: null or empty gives ``unknown``; otherwise strip, look up
-    the upper-cased text, then the text as written, else return it upper-cased."""
-    stripped = strip_ws(raw)
+    the upper-cased text, then the text as written, else return it upper-cased.
+
+    ``stripped`` may pass the already stripped text (computed once upstream)."""
+    stripped = strip_ws(raw) if stripped is None else stripped
     upper = F.upper(stripped)
     table = map_literal(aliases)
     found = F.coalesce(F.try_element_at(table, upper), F.try_element_at(table, stripped), upper)

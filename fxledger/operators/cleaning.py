@@ -17,6 +17,7 @@ from fxledger.functions import (
     as_of_literal, keep_id_chars, lookup_alias, parse_amount_text, parse_event_time,
     strip_ws, title_case,
 )
+from fxledger.functions.money import amount_magnitude, finish_amount
 
 UNKNOWN = "UNKNOWN"
 
@@ -46,10 +47,13 @@ def clean_timestamp(raw: Column, as_of: datetime = params.DEFAULT_AS_OF) -> Colu
 
 
 def clean_category(
-    raw: Column, synonyms: Sequence[tuple[str, Sequence[str]]] = params.CATEGORY_SYNONYMS
+    raw: Column, synonyms: Sequence[tuple[str, Sequence[str]]] = params.CATEGORY_SYNONYMS,
+    titled: Column | None = None,
 ) -> Column:
-    """Title-case a category, then fold synonyms (first matching category wins)."""
-    titled = title_case(strip_ws(raw))
+    """Title-case a category, then fold synonyms (first matching category wins).
+
+    ``titled`` may pass the already stripped, title-cased text."""
+    titled = title_case(strip_ws(raw)) if titled is None else titled
     out = F.when(_blank(raw), F.lit(UNKNOWN))
     for name, words in synonyms:
         out = out.when(titled.isin(list(words)) | titled.contains(name), F.lit(name))
@@ -66,17 +70,31 @@ def clean_transactions(df: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) ->
     """Apply the six field cleaners to whichever of their columns exist.
 
     Other columns (ids, batch labels, ordering columns) pass through unchanged.
+    Intermediate texts that the rules test several times (stripped codes, the
+    parsed amount, the title-cased category) are computed once in a first
+    projection; the optimizer keeps it separate rather than repeat the regexes.
     """
+    present = set(df.columns)
+    helpers = {
+        "_country_s": ("country", lambda c: strip_ws(c)),
+        "_currency_s": ("currency", lambda c: strip_ws(c)),
+        "_amount_m": ("amount", amount_magnitude),
+        "_category_t": ("product_category", lambda c: title_case(strip_ws(c))),
+    }
+    staged = df.withColumns({h: fn(F.col(src)) for h, (src, fn) in helpers.items() if src in present})
     cleaners = {
-        "user_id": clean_user_id,
-        "country": clean_country,
-        "currency": clean_currency,
-        "amount": clean_amount,
-        "product_category": clean_category,
-        "transaction_time": lambda c: clean_timestamp(c, as_of),
+        "user_id": lambda: clean_user_id(F.col("user_id")),
+        "country": lambda: lookup_alias(F.col("country"), params.COUNTRY_ALIASES, UNKNOWN,
+                                        F.col("_country_s")),
+        "currency": lambda: lookup_alias(F.col("currency"), params.CURRENCY_ALIASES, UNKNOWN,
+                                         F.col("_currency_s")),
+        "amount": lambda: finish_amount(F.col("_amount_m")),
+        "product_category": lambda: clean_category(F.col("product_category"),
+                                                   titled=F.col("_category_t")),
+        "transaction_time": lambda: clean_timestamp(F.col("transaction_time"), as_of),
     }
-    present = set(df.columns)
-    return df.withColumns({name: fn(F.col(name)) for name, fn in cleaners.items() if name in present})
+    cleaned = staged.withColumns({name: fn() for name, fn in cleaners.items() if name in present})
+    return cleaned.drop(*[h for h, (src, _) in helpers.items() if src in present])
 
 
 def first_version(df: DataFrame, key: str = "transaction_id", order: str = "seq",

@@ -55,7 +55,11 @@ class PartitionedTable:
         return df.select(*self.schema.fieldNames()).withColumn(self.partition_col, self.partition_of)
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Rebalancing on the partition column lets adaptive execution split a
+        # large date into several files and merge small ones, instead of one
+        # task per date or one file per task and date.
+        (df.hint("rebalance", self.partition_col).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
 
     def create(self, rows: DataFrame) -> "PartitionedTable":
@@ -75,15 +79,17 @@ class PartitionedTable:
         than the new row's (rows without a version always lose), so
         replaying older input never undoes newer facts.
         """
+        # The new rows are used several times (keys, dates, merge): compute
+        # them once into the shared checkpoint folder.
+        incoming = self._partitioned(new).checkpoint(eager=True)
         if not self.exists():
-            self.create(new)
+            self.create(incoming.drop(self.partition_col))
             return
         part = self.partition_col
-        incoming = self._partitioned(new)
         stored = self.read_stored()
         keys = broadcast_if_small(incoming.select(*self.key))
         holding = stored.join(keys, self.key, "left_semi").select(part)
-        # Touched dates are few (new dates plus the dates that hold their keys).
+        # Touched dates are few: the new rows' dates plus the dates holding their keys.
         dates = [r[0] for r in incoming.select(part).union(holding).distinct().collect()]
         if not dates:
             return
@@ -96,25 +102,32 @@ class PartitionedTable:
                 F.col(version_col).desc_nulls_last(), F.col("_new").desc())
             after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                      .drop("_r", "_new"))
-        self._replace(after, dates)
+        new_dates = {r[0] for r in incoming.select(part).distinct().collect()}
+        self._replace(after, dates, new_dates)
 
     def replace_partitions(self, rows: DataFrame, dates: Sequence) -> None:
         """Make the partitions ``dates`` hold exactly ``rows`` (others untouched)."""
         if not self.exists():
             self.create(rows)
             return
-        self._replace(self._partitioned(rows), list(dates))
-
-    def _replace(self, after: DataFrame, dates: Sequence) -> None:
-        # The new content is checkpointed to the shared folder first: the write
-        # then no longer depends on the files it replaces, and the partitions
-        # it leaves empty are known without recomputing it.
-        after = after.checkpoint(eager=True)
-        present = {r[0] for r in after.select(self.partition_col).distinct().collect()}
+        self._replace(self._partitioned(rows), list(dates), set())
+
+    def _replace(self, after: DataFrame, dates: Sequence, known_present: set) -> None:
+        """Overwrite the partitions present in ``after``; listed dates that end
+        up without rows are overwritten with an empty file.
+
+        Which dates keep rows is settled before the write, from the current
+        files, and only for dates not already known to receive rows.
+        """
+        part = self.partition_col
+        unsure = sorted(set(dates) - set(known_present))
+        present = set(known_present)
+        if unsure:
+            present |= {r[0] for r in after.where(F.col(part).isin(unsure)).select(part).distinct().collect()}
         self._write(after, "overwrite")
         empty = self.spark.createDataFrame([], self.schema)
         for value in sorted(set(dates) - present):
-            empty.write.mode("overwrite").parquet(f"{self.path}/{self.partition_col}={value.isoformat()}")
+            empty.write.mode("overwrite").parquet(f"{self.path}/{part}={value.isoformat()}")
 
 
 def fact_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> PartitionedTable:

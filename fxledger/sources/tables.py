@@ -11,6 +11,19 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the session's parallelism when a scan
+    yields fewer partitions (a small table stored as one row group).
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    small ones would otherwise run their row-wise cleaning in a single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Raw transaction feed (all row versions, business fields as text)."""
     return read_table(spark, path, schemas.RAW_TRANSACTIONS)
@@ -44,10 +57,10 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def transactions(self) -> DataFrame:
-        return read_transactions(self.spark, self.path("txn_feed"))
+        return spread(read_transactions(self.spark, self.path("txn_feed")))
 
     def fx_messages(self) -> DataFrame:
-        return read_fx_messages(self.spark, self.path("fx_feed"))
+        return spread(read_fx_messages(self.spark, self.path("fx_feed")))
 
     def rate_book(self) -> DataFrame:
         return read_rate_book(self.spark, self.path("rate_book"))
