@@ -41,9 +41,14 @@ def clean_amount(raw: Column) -> Column:
     return parse_amount_text(raw)
 
 
-def clean_timestamp(raw: Column, as_of: datetime = params.DEFAULT_AS_OF) -> Column:
-    """Event-time text in the accepted layouts as UTC, else ``as_of``."""
-    return F.coalesce(parse_event_time(raw), as_of_literal(as_of))
+def clean_timestamp(raw: Column, as_of: datetime = params.DEFAULT_AS_OF,
+                    fallback: bool = True) -> Column:
+    """Event-time text in the accepted layouts as UTC, else ``as_of``.
+
+    With ``fallback=False`` unparseable times stay null, so validation
+    rejects the row instead of counting it as current revenue."""
+    parsed = parse_event_time(raw)
+    return F.coalesce(parsed, as_of_literal(as_of)) if fallback else parsed
 
 
 def clean_category(
@@ -66,7 +71,13 @@ def clean_user_id(raw: Column) -> Column:
     return F.when(_blank(raw), F.lit(UNKNOWN)).otherwise(cleaned)
 
 
-def clean_transactions(df: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) -> DataFrame:
+def clean_transactions(
+    df: DataFrame, as_of: datetime = params.DEFAULT_AS_OF,
+    country_aliases: Mapping[str, str] = params.COUNTRY_ALIASES,
+    currency_aliases: Mapping[str, str] = params.CURRENCY_ALIASES,
+    category_synonyms: Sequence[tuple[str, Sequence[str]]] = params.CATEGORY_SYNONYMS,
+    time_fallback: bool = True,
+) -> DataFrame:
     """Apply the six field cleaners to whichever of their columns exist.
 
     Other columns (ids, batch labels, ordering columns) pass through unchanged.
@@ -84,14 +95,14 @@ def clean_transactions(df: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) ->
     staged = df.withColumns({h: fn(F.col(src)) for h, (src, fn) in helpers.items() if src in present})
     cleaners = {
         "user_id": lambda: clean_user_id(F.col("user_id")),
-        "country": lambda: lookup_alias(F.col("country"), params.COUNTRY_ALIASES, UNKNOWN,
+        "country": lambda: lookup_alias(F.col("country"), country_aliases, UNKNOWN,
                                         F.col("_country_s")),
-        "currency": lambda: lookup_alias(F.col("currency"), params.CURRENCY_ALIASES, UNKNOWN,
+        "currency": lambda: lookup_alias(F.col("currency"), currency_aliases, UNKNOWN,
                                          F.col("_currency_s")),
         "amount": lambda: finish_amount(F.col("_amount_m")),
-        "product_category": lambda: clean_category(F.col("product_category"),
+        "product_category": lambda: clean_category(F.col("product_category"), category_synonyms,
                                                    titled=F.col("_category_t")),
-        "transaction_time": lambda: clean_timestamp(F.col("transaction_time"), as_of),
+        "transaction_time": lambda: clean_timestamp(F.col("transaction_time"), as_of, time_fallback),
     }
     cleaned = staged.withColumns({name: fn() for name, fn in cleaners.items() if name in present})
     return cleaned.drop(*[h for h, (src, _) in helpers.items() if src in present])

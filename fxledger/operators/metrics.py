@@ -22,9 +22,11 @@ def zero():
 
 
 def trailing_window(facts: DataFrame, hours: int = 24, as_of: datetime = params.DEFAULT_AS_OF,
-                    time_col: str = "transaction_date") -> DataFrame:
-    """Facts with ``time_col >= as_of - hours``; later (even future) rows stay."""
-    return facts.where(F.col(time_col) >= as_of_literal(as_of - timedelta(hours=hours)))
+                    time_col: str = "transaction_date", until: datetime | None = None) -> DataFrame:
+    """Facts with ``time_col >= as_of - hours``; later (even future) rows stay
+    unless an exclusive ``until`` is given, for historical questions."""
+    rows = facts.where(F.col(time_col) >= as_of_literal(as_of - timedelta(hours=hours)))
+    return rows if until is None else rows.where(F.col(time_col) < as_of_literal(until))
 
 
 def revenue_sum(c: str = "usd_amount") -> Column:

@@ -6,7 +6,7 @@ are all projections of one judged DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,12 @@ def _fails(predicate: Column) -> Column:
 def transaction_errors(
     fields: Sequence[str] = params.TRANSACTION_FIELDS,
     max_amount: float = params.MAX_VALID_AMOUNT,
+    extra_rules: Mapping[str, Column] | None = None,
 ) -> Column:
-    """Array of the rule codes a cleaned transaction fails, in a fixed order."""
+    """Array of the rule codes a cleaned transaction fails, in a fixed order.
+
+    ``extra_rules`` maps further codes to boolean columns that must hold;
+    their codes follow the built-in ones, in the mapping's order."""
     checks = [F.when(F.col(f).isNull(), F.lit(f"missing_{f}")) for f in fields]
     checks += [
         F.when(_fails(F.col("transaction_id").rlike(params.TRANSACTION_ID_PATTERN)),
@@ -36,12 +40,13 @@ def transaction_errors(
         F.when(F.coalesce(F.col("amount") > F.lit(max_amount), F.lit(False)),
                F.lit("amount_too_large")),
     ]
+    checks += [F.when(_fails(rule), F.lit(code)) for code, rule in (extra_rules or {}).items()]
     return F.array_compact(F.array(*checks))
 
 
-def judge_transactions(cleaned: DataFrame) -> DataFrame:
+def judge_transactions(cleaned: DataFrame, extra_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Add ``errors`` (codes of failed rules) and ``is_valid`` to cleaned rows."""
-    return cleaned.withColumn("errors", transaction_errors()).withColumn(
+    return cleaned.withColumn("errors", transaction_errors(extra_rules=extra_rules)).withColumn(
         "is_valid", F.size("errors") == 0)
 
 

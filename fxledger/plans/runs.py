@@ -558,3 +558,23 @@ def run_export_csv(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     path = f"{run_dir(spark, 'csv')}/transactions"
     sinks.export_csv(valid(spark, folder, as_of), path)
     return sinks.read_csv_text(spark, path)
+
+
+# ------------------------------------------------------------ data quality
+def run_version_changes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Ids with several delivered versions and what changed between them."""
+    from fxledger.operators.quality import version_changes
+    return version_changes(cleaned(spark, folder, as_of))
+
+
+def run_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival lag of raw rows per event hour against the look-back windows."""
+    from fxledger.operators.quality import late_arrivals
+    return late_arrivals(_tables(spark, folder).transactions())
+
+
+def run_rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rollup groups that disagree with the stored facts."""
+    from fxledger.operators.quality import rollup_drift
+    t = _tables(spark, folder)
+    return rollup_drift(t.facts(), t.rollup())
