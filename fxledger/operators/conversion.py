@@ -106,8 +106,10 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
     bucket; times after a currency's last bucket take its last tick. Without
     a tick the default rate applies, else 1. ``rate_source`` tells which.
     """
+    # The tick table is small next to the transactions but feeds the bucket
+    # width, the intervals and the last ticks: compute it once.
     per_time = ticks.groupBy("currency", "rate_time").agg(
-        F.max_by("rate", F.struct(*ARRIVAL_ORDER)).alias("rate"))
+        F.max_by("rate", F.struct(*ARRIVAL_ORDER)).alias("rate")).checkpoint(eager=True)
     width = bucket_seconds if bucket_seconds is not None else _bucket_seconds(per_time)
     defaults = _rate_table(rates, rate_col, "_dflt")
     tx = valid.join(defaults, valid["currency"] == defaults["_dflt_cur"], "left")
@@ -122,7 +124,7 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
                          start_b, F.when(F.col("next_time").isNull(), start_b).otherwise(end_b))))
                      .select(F.col("currency").alias("_iv_cur"), F.col("_b").alias("_iv_b"),
                              F.col("rate_time").alias("_iv_from"), F.col("next_time").alias("_iv_to"),
-                             F.col("rate").alias("_iv_rate")))
+                             F.col("rate").alias("_iv_rate"))).checkpoint(eager=True)
         last = (per_time.groupBy("currency")
                 .agg(F.max_by(F.struct("rate", "rate_time"), F.col("rate_time")).alias("_l"))
                 .select(F.col("currency").alias("_last_cur"), F.col("_l.rate").alias("_last_rate"),

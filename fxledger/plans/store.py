@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxledger.operators.joins import broadcast_if_small
+from fxledger.session import Reused
 
 
 class PartitionedTable:
@@ -80,30 +81,31 @@ class PartitionedTable:
         replaying older input never undoes newer facts.
         """
         # The new rows are used several times (keys, dates, merge): compute
-        # them once into the shared checkpoint folder.
-        incoming = self._partitioned(new).checkpoint(eager=True)
-        if not self.exists():
-            self.create(incoming.drop(self.partition_col))
-            return
-        part = self.partition_col
-        stored = self.read_stored()
-        keys = broadcast_if_small(incoming.select(*self.key))
-        holding = stored.join(keys, self.key, "left_semi").select(part)
-        # Touched dates are few: the new rows' dates plus the dates holding their keys.
-        dates = [r[0] for r in incoming.select(part).union(holding).distinct().collect()]
-        if not dates:
-            return
-        before = stored.where(F.col(part).isin(dates))
-        if version_col is None:
-            after = before.join(keys, self.key, "left_anti").unionByName(incoming)
-        else:
-            both = before.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
-            w = Window.partitionBy(*self.key).orderBy(
-                F.col(version_col).desc_nulls_last(), F.col("_new").desc())
-            after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-                     .drop("_r", "_new"))
-        new_dates = {r[0] for r in incoming.select(part).distinct().collect()}
-        self._replace(after, dates, new_dates)
+        # them once for this upsert.
+        with Reused() as reused:
+            incoming = reused.keep(self._partitioned(new))
+            if not self.exists():
+                self.create(incoming.drop(self.partition_col))
+                return
+            part = self.partition_col
+            stored = self.read_stored()
+            keys = broadcast_if_small(incoming.select(*self.key))
+            holding = stored.join(keys, self.key, "left_semi").select(part)
+            # Touched dates are few: the new rows' dates plus the dates holding their keys.
+            dates = [r[0] for r in incoming.select(part).union(holding).distinct().collect()]
+            if not dates:
+                return
+            before = stored.where(F.col(part).isin(dates))
+            if version_col is None:
+                after = before.join(keys, self.key, "left_anti").unionByName(incoming)
+            else:
+                both = before.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+                w = Window.partitionBy(*self.key).orderBy(
+                    F.col(version_col).desc_nulls_last(), F.col("_new").desc())
+                after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+                         .drop("_r", "_new"))
+            new_dates = {r[0] for r in incoming.select(part).distinct().collect()}
+            self._replace(after, dates, new_dates)
 
     def replace_partitions(self, rows: DataFrame, dates: Sequence) -> None:
         """Make the partitions ``dates`` hold exactly ``rows`` (others untouched)."""

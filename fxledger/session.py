@@ -51,3 +51,30 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/fxledger/{job}-{uuid.uuid4().hex[:12]}"
+
+
+class Reused:
+    """Results a job reads several times, kept on the executors (memory, then
+    local disk) until the job ends.
+
+    A lost executor only means recomputing from the inputs, which stay
+    unchanged until the job's final write commits; results that outlive the
+    job are checkpointed to the shared folder instead.
+    """
+
+    def __init__(self) -> None:
+        self._frames = []
+
+    def keep(self, df):
+        from pyspark import StorageLevel
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frames.append(df)
+        return df
+
+    def __enter__(self) -> "Reused":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        for df in self._frames:
+            df.unpersist()
+        self._frames.clear()
