@@ -130,7 +130,11 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
                 .select(F.col("currency").alias("_last_cur"), F.col("_l.rate").alias("_last_rate"),
                         F.col("_l.rate_time").alias("_last_time")))
         t = F.col("transaction_time")
-        tx = tx.withColumn("_tb", F.when(F.col("currency") != "USD", F.floor(F.unix_micros(t) / micros)))
+        # USD rows never match an interval; they get negative buckets spread by
+        # id, so a shuffle join (when the intervals are too many to broadcast)
+        # does not send them all to one task.
+        tx = tx.withColumn("_tb", F.when(F.col("currency") != "USD", F.floor(F.unix_micros(t) / micros))
+                           .otherwise(-1 - F.pmod(F.xxhash64("transaction_id"), F.lit(1024))))
         iv = broadcast_if_small(intervals)
         cond = ((tx["currency"] == iv["_iv_cur"]) & (tx["_tb"] == iv["_iv_b"])
                 & (iv["_iv_from"] <= t) & (iv["_iv_to"].isNull() | (t < iv["_iv_to"])))

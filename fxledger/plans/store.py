@@ -51,6 +51,13 @@ class PartitionedTable:
         """The table's rows with its declared columns (partition column dropped)."""
         return self.read_stored().select(*self.schema.fieldNames())
 
+    def read_since(self, time_col: str, since) -> DataFrame:
+        """Rows with ``time_col >= since``; the matching date bound prunes
+        whole partitions before any file is opened."""
+        rows = self.read_stored().where(
+            (F.col(self.partition_col) >= F.to_date(F.lit(since))) & (F.col(time_col) >= F.lit(since)))
+        return rows.select(*self.schema.fieldNames())
+
     # writing -----------------------------------------------------------
     def _partitioned(self, df: DataFrame) -> DataFrame:
         return df.select(*self.schema.fieldNames()).withColumn(self.partition_col, self.partition_of)
@@ -91,8 +98,13 @@ class PartitionedTable:
             stored = self.read_stored()
             keys = broadcast_if_small(incoming.select(*self.key))
             holding = stored.join(keys, self.key, "left_semi").select(part)
-            # Touched dates are few: the new rows' dates plus the dates holding their keys.
-            dates = [r[0] for r in incoming.select(part).union(holding).distinct().collect()]
+            # Touched dates are few: the new rows' dates plus the dates holding
+            # their keys; one small job finds both kinds.
+            touched = (incoming.select(part, F.lit(True).alias("_new"))
+                       .union(holding.select(part, F.lit(False).alias("_new")))
+                       .groupBy(part).agg(F.max("_new").alias("_new")).collect())
+            dates = [r[0] for r in touched]
+            new_dates = {r[0] for r in touched if r["_new"]}
             if not dates:
                 return
             before = stored.where(F.col(part).isin(dates))
@@ -104,7 +116,6 @@ class PartitionedTable:
                     F.col(version_col).desc_nulls_last(), F.col("_new").desc())
                 after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                          .drop("_r", "_new"))
-            new_dates = {r[0] for r in incoming.select(part).distinct().collect()}
             self._replace(after, dates, new_dates)
 
     def replace_partitions(self, rows: DataFrame, dates: Sequence) -> None:

@@ -49,3 +49,38 @@ def test_rates_are_broadcast(spark, small):
 def test_first_version_limits_before_the_shuffle(spark, small):
     text = plan(cleaning.dedupe_transactions(runs.cleaned(spark, small)))
     assert "WindowGroupLimit" in text
+
+
+def test_partitioned_window_prunes_dates(spark, small, tmp_path):
+    import datetime as dt
+
+    from fxledger.plans.store import fact_table
+    table = fact_table(spark, str(tmp_path / "facts")).create(runs._tables(spark, small).facts())
+    since = dt.datetime(2025, 3, 30, tzinfo=dt.timezone.utc)
+    df = table.read_since("transaction_date", since)
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(txn_date" in text and "GreaterThanOrEqual(transaction_date" in text
+    want = runs.run_trailing_window(spark, small).count()
+    assert df.count() == want
+
+
+def test_jdbc_range_scan_splits_and_pushes(spark, small, tmp_path):
+    import datetime as dt
+
+    from fxledger.sources import sinks
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    valid = runs.valid(spark, small)
+    sinks.append_jdbc(valid.select(*sinks.params.TRANSACTION_FIELDS), url, "TX", props)
+    start = dt.datetime(2025, 3, 29)
+    end = dt.datetime(2025, 3, 30)
+    df = sinks.scan_time_range_jdbc(spark, url, "TX", start, end, 4, "TRANSACTION_TIME", props)
+    assert df.rdd.getNumPartitions() == 4
+    text = plan(df)
+    # The range reaches the database query and no filter node is left in Spark.
+    assert "*GreaterThanOrEqual(transaction_time" in text and "*LessThan(transaction_time" in text
+    assert "Filter (" not in text
+    from pyspark.sql import functions as F
+    t = F.col("transaction_time")
+    want = valid.where((t >= F.lit(start)) & (t < F.lit(end))).count()
+    assert df.count() == want
