@@ -340,8 +340,17 @@ def run_append_fx_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_build_fx_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Validated ticks loaded into an empty history, then loaded again."""
-    return _load_history_twice(spark, "fx-history-valid", valid_ticks(spark, folder, as_of))
+    """Validated ticks loaded into an empty history, then loaded again; the
+    rejected ticks are written with their reasons beside it."""
+    base = run_dir(spark, "fx-history-valid")
+    all_ticks = ticks(spark, folder)
+    rejects = validation.fx_error_report(all_ticks, as_of)
+    rejects.write.mode("overwrite").parquet(f"{base}/rejects")
+    table = history.history_table(spark, f"{base}/history")
+    good = validation.valid_fx_rates(all_ticks, as_of)
+    history.append_ticks(table, good)
+    history.append_ticks(table, good)
+    return table.read()
 
 
 def run_fx_trends(spark: SparkSession, folder: str, currency: str = "EUR", hours: int = 24,

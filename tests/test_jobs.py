@@ -210,3 +210,45 @@ def test_rerun_changes_nothing(spark, small):
     assert got_rows(table.read()) == once
     table.upsert(new.limit(0))
     assert got_rows(table.read()) == once
+
+
+def test_moved_key_leaves_no_copy(spark, tmp_path):
+    """A correction that moves a date's only key empties that date's partition."""
+    from fxledger import schemas
+    from fxledger.plans.store import fact_table
+    def day(d):
+        return dt.datetime(2025, 3, d, 12, tzinfo=dt.timezone.utc)
+
+    def row(tid, d, amt):
+        # Made-up facts for the test.
+        return (tid, "u", "US", "USD", Decimal(amt), Decimal(amt), Decimal(1), day(d), day(d))
+
+    table = fact_table(spark, str(tmp_path / "facts")).create(
+        spark.createDataFrame([row("a", 1, "1.00"), row("b", 2, "2.00"), row("c", 2, "3.00")], schemas.FACTS))
+    table.upsert(spark.createDataFrame([row("a", 3, "9.00"), row("b", 4, "8.00")], schemas.FACTS))
+    got = {r["transaction_id"]: (r["original_amount"], r["transaction_date"].day) for r in table.read().collect()}
+    assert got == {"a": (Decimal("9.00"), 3), "b": (Decimal("8.00"), 4), "c": (Decimal("3.00"), 2)}
+    per_date = {r["txn_date"].day: r["n"] for r in table.read_stored().groupBy("txn_date").count()
+                .withColumnRenamed("count", "n").collect()}
+    assert per_date == {2: 1, 3: 1, 4: 1}
+
+
+@pytest.mark.parametrize("run", [runs.run_upsert_revenue, runs.run_incremental_ingest, jobs.run_stream_revenue])
+def test_jobs_on_odd_rows(spark, odd, run):
+    raw, store, book = load(spark, odd)
+    got = got_rows(run(spark, odd))
+    if run is runs.run_upsert_revenue:
+        assert got == merged(store, valid_facts(raw, book))
+    elif run is runs.run_incremental_ingest:
+        facts = {}
+        for day in sorted({r["created_at"].date() for r in raw}):
+            for f in valid_facts([r for r in raw if r["created_at"].date() == day], book):
+                facts[f["transaction_id"]] = f
+        assert got == merged(store, facts.values())
+    else:
+        best = {}
+        for r in (plain.clean_row(x) for x in raw):
+            if not plain.errors(r) and (r["transaction_id"] not in best
+                                        or r["seq"] > best[r["transaction_id"]]["seq"]):
+                best[r["transaction_id"]] = r
+        assert got == merged(store, [fact_of(r, book) for r in best.values()])
