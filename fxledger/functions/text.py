@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 WS_CLASS = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 # Leading or trailing Unicode white space.
 _EDGE_WS = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+\z"
-# Maximal runs of letters, and the runs between them.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Word-start mark for title casing: NUL and a space.
+_MARK = "\u0000 "
 # Anything that is not a Unicode letter, a Unicode digit, underscore or hyphen.
 _NOT_ID_CHAR = r"[^\p{L}\p{N}_-]"
 
@@ -27,9 +27,15 @@ def strip_ws(c: Column) -> Column:
 
 
 def title_case(c: Column) -> Column:
-    """Upper-case the first letter of each run of letters and lower-case the rest."""
-    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    """Upper-case the first letter of each run of letters and lower-case the rest.
+
+    ``initcap`` starts words only after a space, so every non-letter is first
+    followed by a NUL-and-space mark, ``initcap`` runs, and the marks are
+    removed again. Unlike a per-run lambda this stays inside generated code.
+    Text is assumed to hold no NUL followed by a space of its own.
+    """
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _MARK)
+    return F.regexp_replace(F.initcap(marked), _MARK, "")
 
 
 def keep_id_chars(c: Column) -> Column:

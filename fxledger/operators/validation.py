@@ -7,6 +7,7 @@ are all projections of one judged DataFrame.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,24 @@ def _fails(predicate: Column) -> Column:
     return ~F.coalesce(predicate, F.lit(False))
 
 
+def transaction_rules(
+    fields: Sequence[str] = params.TRANSACTION_FIELDS,
+    max_amount: float = params.MAX_VALID_AMOUNT,
+    extra_rules: Mapping[str, Column] | None = None,
+) -> list[tuple[str, Column]]:
+    """(code, failed) pairs of every rule, in report order."""
+    rules = [(f"missing_{f}", F.col(f).isNull()) for f in fields]
+    rules += [
+        ("bad_transaction_id", _fails(F.col("transaction_id").rlike(params.TRANSACTION_ID_PATTERN))),
+        ("bad_country", _fails(F.col("country").rlike(params.COUNTRY_PATTERN))),
+        ("bad_currency", _fails(F.col("currency").rlike(params.CURRENCY_PATTERN))),
+        ("amount_not_positive", _fails(F.col("amount") > 0)),
+        ("amount_too_large", F.coalesce(F.col("amount") > F.lit(max_amount), F.lit(False))),
+    ]
+    rules += [(code, _fails(rule)) for code, rule in (extra_rules or {}).items()]
+    return rules
+
+
 def transaction_errors(
     fields: Sequence[str] = params.TRANSACTION_FIELDS,
     max_amount: float = params.MAX_VALID_AMOUNT,
@@ -29,25 +48,22 @@ def transaction_errors(
     """Array of the rule codes a cleaned transaction fails, in a fixed order.
 
     ``extra_rules`` maps further codes to boolean columns that must hold;
-    their codes follow the built-in ones, in the mapping's order."""
-    checks = [F.when(F.col(f).isNull(), F.lit(f"missing_{f}")) for f in fields]
-    checks += [
-        F.when(_fails(F.col("transaction_id").rlike(params.TRANSACTION_ID_PATTERN)),
-               F.lit("bad_transaction_id")),
-        F.when(_fails(F.col("country").rlike(params.COUNTRY_PATTERN)), F.lit("bad_country")),
-        F.when(_fails(F.col("currency").rlike(params.CURRENCY_PATTERN)), F.lit("bad_currency")),
-        F.when(_fails(F.col("amount") > 0), F.lit("amount_not_positive")),
-        F.when(F.coalesce(F.col("amount") > F.lit(max_amount), F.lit(False)),
-               F.lit("amount_too_large")),
-    ]
-    checks += [F.when(_fails(rule), F.lit(code)) for code, rule in (extra_rules or {}).items()]
-    return F.array_compact(F.array(*checks))
+    their codes follow the built-in ones, in the mapping's order. Built from
+    one-element arrays joined with ``concat``, so it stays in generated code."""
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(failed, F.array(F.lit(code))).otherwise(empty)
+                      for code, failed in transaction_rules(fields, max_amount, extra_rules)])
 
 
 def judge_transactions(cleaned: DataFrame, extra_rules: Mapping[str, Column] | None = None) -> DataFrame:
-    """Add ``errors`` (codes of failed rules) and ``is_valid`` to cleaned rows."""
+    """Add ``errors`` (codes of failed rules) and ``is_valid`` to cleaned rows.
+
+    ``is_valid`` is the plain conjunction of the rules, so a filter on it does
+    not need the error array at all."""
+    rules = transaction_rules(extra_rules=extra_rules)
+    valid = ~reduce(lambda a, b: a | b, [failed for _, failed in rules])
     return cleaned.withColumn("errors", transaction_errors(extra_rules=extra_rules)).withColumn(
-        "is_valid", F.size("errors") == 0)
+        "is_valid", valid)
 
 
 def check_transactions(cleaned: DataFrame) -> DataFrame:
