@@ -25,13 +25,15 @@ class PartitionedTable:
     date ``partition_of`` derives from each row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 key: Sequence[str], partition_col: str, partition_of: Column):
+                 key: Sequence[str], partition_col: str, partition_of: Column,
+                 partition_type: T.DataType = T.DateType()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.partition_col = partition_col
         self.partition_of = partition_of
+        self.partition_type = partition_type
 
     # reading -----------------------------------------------------------
     def exists(self) -> bool:
@@ -42,7 +44,7 @@ class PartitionedTable:
             return False
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(self.partition_col, T.DateType())])
+        return T.StructType(list(self.schema.fields) + [T.StructField(self.partition_col, self.partition_type)])
 
     def read_stored(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(self.path)
@@ -140,7 +142,8 @@ class PartitionedTable:
         self._write(after, "overwrite")
         empty = self.spark.createDataFrame([], self.schema)
         for value in sorted(set(dates) - present):
-            empty.write.mode("overwrite").parquet(f"{self.path}/{part}={value.isoformat()}")
+            text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+            empty.write.mode("overwrite").parquet(f"{self.path}/{part}={text}")
 
 
 def fact_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> PartitionedTable:
