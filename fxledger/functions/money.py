@@ -27,7 +27,7 @@ def amount_magnitude(raw: Column) -> Column:
 
     Commas are deleted and currency symbols stripped from both ends; the rest
     must be a plain number (optional white space, sign and exponent)."""
-    text = F.btrim(F.regexp_replace(raw, ",", ""), F.lit(AMOUNT_SYMBOLS))
+    text = F.btrim(F.replace(raw, F.lit(","), F.lit("")), F.lit(AMOUNT_SYMBOLS))
     core = F.regexp_extract(text, _NUMBER_TEXT, 1)
     return F.abs(F.when(core != "", core.try_cast(_PARSE_TYPE)))
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # ogham space mark, en quad to hair space, line separator, paragraph
 # separator, narrow no-break space, medium mathematical space, ideographic space.
 WS_CLASS = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-# Leading or trailing Unicode white space.
-_EDGE_WS = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+\z"
+# The same characters as plain text, for trimming without a regex.
+WS_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 # Word-start mark for title casing: NUL and a space.
 _MARK = "\u0000 "
 # Anything that is not a Unicode letter, a Unicode digit, underscore or hyphen.
@@ -23,7 +24,7 @@ _NOT_ID_CHAR = r"[^\p{L}\p{N}_-]"
 
 def strip_ws(c: Column) -> Column:
     """Remove all leading and trailing Unicode white space (plain trim keeps tabs)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def title_case(c: Column) -> Column:

@@ -67,7 +67,7 @@ def clean_category(
 
 def clean_user_id(raw: Column) -> Column:
     """Strip, spaces to ``_``, keep only letters, digits, ``_`` and ``-``."""
-    cleaned = keep_id_chars(F.regexp_replace(strip_ws(raw), " ", "_"))
+    cleaned = keep_id_chars(F.replace(strip_ws(raw), F.lit(" "), F.lit("_")))
     return F.when(_blank(raw), F.lit(UNKNOWN)).otherwise(cleaned)
 
 
