@@ -7,6 +7,8 @@ side is never shuffled for a conversion.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,8 +97,13 @@ def _bucket_seconds(ticks: DataFrame) -> int:
     return int(min(max(width, 60), 86_400))
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
-                  rate_col: str = "units_per_usd", bucket_seconds: int | None = None) -> DataFrame:
+                  rate_col: str = "units_per_usd", bucket_seconds: int | None = None,
+                  materialize: Callable[[DataFrame], DataFrame] = _checkpointed) -> DataFrame:
     """Convert each transaction at the latest tick at or before its time.
 
     Per currency, ticks become intervals ``[rate_time, next rate_time)``
@@ -105,11 +112,16 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
     bucket), so each transaction meets only the one or two intervals of its
     bucket; times after a currency's last bucket take its last tick. Without
     a tick the default rate applies, else 1. ``rate_source`` tells which.
+
+    The tick tables are computed once through ``materialize``: a checkpoint
+    by default, or a caller's job-scoped persist when the result is consumed
+    before the job ends.
     """
     # The tick table is small next to the transactions but feeds the bucket
     # width, the intervals and the last ticks: compute it once.
     per_time = ticks.groupBy("currency", "rate_time").agg(
-        F.max_by("rate", F.struct(*ARRIVAL_ORDER)).alias("rate")).checkpoint(eager=True)
+        F.max_by("rate", F.struct(*ARRIVAL_ORDER)).alias("rate"))
+    per_time = materialize(per_time)
     width = bucket_seconds if bucket_seconds is not None else _bucket_seconds(per_time)
     defaults = _rate_table(rates, rate_col, "_dflt")
     tx = valid.join(defaults, valid["currency"] == defaults["_dflt_cur"], "left")
@@ -124,7 +136,8 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
                          start_b, F.when(F.col("next_time").isNull(), start_b).otherwise(end_b))))
                      .select(F.col("currency").alias("_iv_cur"), F.col("_b").alias("_iv_b"),
                              F.col("rate_time").alias("_iv_from"), F.col("next_time").alias("_iv_to"),
-                             F.col("rate").alias("_iv_rate"))).checkpoint(eager=True)
+                             F.col("rate").alias("_iv_rate")))
+        intervals = materialize(intervals)
         last = (per_time.groupBy("currency")
                 .agg(F.max_by(F.struct("rate", "rate_time"), F.col("rate_time")).alias("_l"))
                 .select(F.col("currency").alias("_last_cur"), F.col("_l.rate").alias("_last_rate"),

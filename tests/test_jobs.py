@@ -252,3 +252,47 @@ def test_jobs_on_odd_rows(spark, odd, run):
                                         or r["seq"] > best[r["transaction_id"]]["seq"]):
                 best[r["transaction_id"]] = r
         assert got == merged(store, [fact_of(r, book) for r in best.values()])
+
+
+def made_up_raw(spark, rows):
+    from fxledger import schemas
+    return spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS)
+
+
+def test_all_invalid_hour_fails_and_writes_nothing(spark, small, tmp_path):
+    from fxledger.plans import batch
+    from fxledger.plans.store import fact_table
+    t = runs._tables(spark, small)
+    table = fact_table(spark, str(tmp_path / "facts")).create(t.facts())
+    before = got_rows(table.read())
+    created = dt.datetime(2025, 3, 30, 23, 30, tzinfo=dt.timezone.utc)
+    # Made-up rows for the test: every one fails validation.
+    bad = made_up_raw(spark, [("bad-1", "u", "US", "USD", "5.00", "Food", "2025-03-30 23:10:00", "b", 1, created),
+                              ("TX-1000000001-2025", "u", "US", "USD", "-", "Food", "2025-03-30 23:20:00", "b", 2, created)])
+    q = batch.Quarantine(spark, str(tmp_path / "q"))
+    result = batch.process_hour(bad, t.rate_book(), table, dt.datetime(2025, 3, 30, 23, tzinfo=dt.timezone.utc),
+                                quarantine=q)
+    assert not result.success and (result.read, result.valid, result.rejected, result.written) == (2, 0, 2, 0)
+    assert got_rows(table.read()) == before
+    empty = batch.process_hour(bad, t.rate_book(), table, dt.datetime(2025, 3, 30, 5, tzinfo=dt.timezone.utc))
+    assert empty.success and empty.read == 0
+    late = batch.reconcile_late(bad, t.rate_book(), table)
+    assert late.success and got_rows(table.read()) == before
+
+
+def test_ingest_resumes_after_last_committed_day(spark, small, tmp_path):
+    from fxledger.plans import batch
+    from fxledger.plans.store import fact_table
+    t = runs._tables(spark, small)
+    table = fact_table(spark, str(tmp_path / "facts")).create(t.facts())
+    log = batch.CommitLog(spark, str(tmp_path / "commits"))
+    raw = t.transactions()
+    first = batch.incremental_ingest(raw.where("created_at < timestamp'2025-03-15 00:00:00'"),
+                                     t.rate_book(), table, log)
+    assert first.read > 0 and log.last() == dt.date(2025, 3, 14)
+    second = batch.incremental_ingest(raw, t.rate_book(), table, log)
+    assert second.read > 0 and log.last() >= dt.date(2025, 3, 30)
+    once = got_rows(table.read())
+    again = batch.incremental_ingest(raw, t.rate_book(), table, log)
+    assert again.read == 0 and got_rows(table.read()) == once
+    assert once == got_rows(runs.run_incremental_ingest(spark, small))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import metrics
 from fxledger.plans import runs
+from fxledger.plans.batch import REFRESHED_ROLLUP_SQL
 from fxledger.sources.fx import FILTER_FX_MESSAGES_SQL
 from sqlcheck import assert_same
 
@@ -22,6 +23,7 @@ CASES = [
     (runs.run_hourly_rollup, metrics.HOURLY_ROLLUP_SQL, False),
     (runs.run_metrics_history, metrics.METRICS_HISTORY_SQL, True),
     (runs.run_filter_fx_messages, FILTER_FX_MESSAGES_SQL, False),
+    (runs.run_refresh_hourly_rollup, REFRESHED_ROLLUP_SQL, False),
 ]
 
 
