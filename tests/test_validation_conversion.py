@@ -1,6 +1,8 @@
 """Dedupe, verdicts and conversions against plain-Python versions over whole feeds."""
 
 import bisect
+import contextlib
+import io
 import datetime as dt
 import json
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -199,3 +201,23 @@ def test_as_of_without_ticks_equals_fixed_rates(spark, small):
     b = {r["transaction_id"]: (r["usd_amount"], r["fx_rate"])
          for r in conversion.convert_to_usd(v, t.rate_book()).collect()}
     assert a == b
+
+
+def test_as_of_shuffle_path_equals_broadcast_path(spark, small):
+    """With too many intervals to broadcast, the shuffle join gives the same result."""
+    from fxledger.operators import conversion
+    t = runs._tables(spark, small)
+    v = runs.valid(spark, small)
+    ticks = runs.valid_ticks(spark, small)
+    wide = {tuple(r) for r in conversion.convert_as_of(v, ticks, t.rate_book()).collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = conversion.convert_as_of(v, ticks, t.rate_book(), broadcast_rows=10)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        assert "SortMergeJoin" in buf.getvalue()
+        assert {tuple(r) for r in df.collect()} == wide
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
