@@ -9,7 +9,7 @@ overwritten with an empty file. One writer at a time is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +26,8 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  key: Sequence[str], partition_col: str, partition_of: Column,
-                 partition_type: T.DataType = T.DateType()):
+                 partition_type: T.DataType = T.DateType(),
+                 partition_fn: Callable[[Column], Column] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -34,6 +35,8 @@ class PartitionedTable:
         self.partition_col = partition_col
         self.partition_of = partition_of
         self.partition_type = partition_type
+        # The partition value of a time, for pruning reads by time.
+        self.partition_fn = partition_fn or F.to_date
 
     # reading -----------------------------------------------------------
     def exists(self) -> bool:
@@ -57,7 +60,7 @@ class PartitionedTable:
         """Rows with ``time_col >= since``; the matching date bound prunes
         whole partitions before any file is opened."""
         rows = self.read_stored().where(
-            (F.col(self.partition_col) >= F.to_date(F.lit(since))) & (F.col(time_col) >= F.lit(since)))
+            (F.col(self.partition_col) >= self.partition_fn(F.lit(since))) & (F.col(time_col) >= F.lit(since)))
         return rows.select(*self.schema.fieldNames())
 
     # writing -----------------------------------------------------------
@@ -146,9 +149,21 @@ class PartitionedTable:
             empty.write.mode("overwrite").parquet(f"{self.path}/{part}={text}")
 
 
-def fact_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> PartitionedTable:
-    """Revenue facts keyed by transaction id, partitioned by transaction date."""
+def _hour_label(t: Column) -> Column:
+    return F.date_format(t, "yyyy-MM-dd-HH")
+
+
+def fact_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               granularity: str = "day") -> PartitionedTable:
+    """Revenue facts keyed by transaction id, partitioned by transaction date.
+
+    ``granularity="hour"`` partitions by transaction hour instead
+    (``txn_hour`` = ``yyyy-MM-dd-HH``), so an hourly batch on a very large
+    table rewrites hours rather than whole days."""
     from fxledger.schemas import FACTS
+    if granularity == "hour":
+        return PartitionedTable(spark, path, schema or FACTS, ["transaction_id"], "txn_hour",
+                                _hour_label(F.col("transaction_date")), T.StringType(), _hour_label)
     return PartitionedTable(spark, path, schema or FACTS, ["transaction_id"], "txn_date",
                             F.to_date("transaction_date"))
 

@@ -212,7 +212,8 @@ def test_rerun_changes_nothing(spark, small):
     assert got_rows(table.read()) == once
 
 
-def test_moved_key_leaves_no_copy(spark, tmp_path):
+@pytest.mark.parametrize("granularity", ["day", "hour"])
+def test_moved_key_leaves_no_copy(spark, tmp_path, granularity):
     """A correction that moves a date's only key empties that date's partition."""
     from fxledger import schemas
     from fxledger.plans.store import fact_table
@@ -223,14 +224,17 @@ def test_moved_key_leaves_no_copy(spark, tmp_path):
         # Made-up facts for the test.
         return (tid, "u", "US", "USD", Decimal(amt), Decimal(amt), Decimal(1), day(d), day(d))
 
-    table = fact_table(spark, str(tmp_path / "facts")).create(
+    table = fact_table(spark, str(tmp_path / "facts"), granularity=granularity).create(
         spark.createDataFrame([row("a", 1, "1.00"), row("b", 2, "2.00"), row("c", 2, "3.00")], schemas.FACTS))
     table.upsert(spark.createDataFrame([row("a", 3, "9.00"), row("b", 4, "8.00")], schemas.FACTS))
     got = {r["transaction_id"]: (r["original_amount"], r["transaction_date"].day) for r in table.read().collect()}
     assert got == {"a": (Decimal("9.00"), 3), "b": (Decimal("8.00"), 4), "c": (Decimal("3.00"), 2)}
-    per_date = {r["txn_date"].day: r["n"] for r in table.read_stored().groupBy("txn_date").count()
+    part = table.partition_col
+    per_part = {str(r[part]): r["n"] for r in table.read_stored().groupBy(part).count()
                 .withColumnRenamed("count", "n").collect()}
-    assert per_date == {2: 1, 3: 1, 4: 1}
+    assert sorted(per_part.values()) == [1, 1, 1] and len(per_part) == 3
+    since = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    assert {r["transaction_id"] for r in table.read_since("transaction_date", since).collect()} == {"a", "b"}
 
 
 @pytest.mark.parametrize("run", [runs.run_upsert_revenue, runs.run_incremental_ingest, jobs.run_stream_revenue])
