@@ -16,8 +16,6 @@ _SESSION_SETTINGS = {
     # Let adaptive execution coalesce small shuffles and split skewed joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rewriting only the touched partitions of a table keeps upserts incremental.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
