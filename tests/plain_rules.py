@@ -52,6 +52,8 @@ def amount(raw) -> Decimal:
         return Decimal("0.00")
     if v > 100_000_000:
         v = v / 100
+    if v >= Decimal("1e16"):
+        return Decimal("0.00")  # too large to store as decimal(18,2)
     return v.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
 
 
@@ -77,8 +79,14 @@ def timestamp(raw, as_of=AS_OF):
     return as_of if t is None else t
 
 
+def _title_run(p: str) -> str:
+    # The rest is lower-cased in context (a final sigma stays final).
+    return p[0].title() + p.lower()[len(p[0].lower()):]
+
+
 def title(s: str) -> str:
-    return "".join(p[:1].upper() + p[1:].lower() if regex.match(r"\p{L}", p) else p
+    """First letter of each letter run in title case (so ß gives Ss), the rest lower."""
+    return "".join(_title_run(p) if regex.match(r"\p{L}", p) else p
                    for p in regex.findall(r"\p{L}+|\P{L}+", s))
 
 
