@@ -18,6 +18,7 @@ import zlib
 
 import numpy as np
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +32,26 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of tokens with their rarely used upper halves apart, compressed."""
+    return zstandard.compress(numbers.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    halves = np.frombuffer(zstandard.decompress(data), "<u2").reshape(2, -1)
+    return np.ascontiguousarray(halves.T).view("<i4").ravel()
+
+
 def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     """One row for each ``block_chars`` or so of text: doc_ids, held (bytes),
-    words (hashes, int64), tokens (their numbers, int32) and ends (int64)."""
+    words (hashes, int64), tokens (their numbers, packed) and ends (int64)."""
     def encode(batches):
         numbers, tokens, docs_in, held, ends, size = {}, [], [], [], [], 0
 
         def row():
             words = np.fromiter((xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in numbers), "int64", len(numbers))
-            return {"block": [uuid.uuid4().hex], "doc_ids": [docs_in], "held": [bytes(held)], "words": [words.tobytes()],
-                    "tokens": [np.concatenate(tokens).tobytes()], "ends": [np.cumsum(ends).tobytes()]}
+            return {"block": [uuid.uuid4().int >> 65], "doc_ids": [docs_in], "held": [bytes(held)], "words": [words.tobytes()],
+                    "tokens": [_packed(np.concatenate(tokens))], "ends": [np.cumsum(ends).tobytes()]}
 
         for b in batches:
             for doc, text in zip(b["doc_id"].to_pylist(), b["text"], strict=True):
@@ -59,13 +70,13 @@ def _blocks(docs: DataFrame, block_chars: int) -> DataFrame:
         if docs_in:
             yield row()
 
-    return map_batches(docs, encode, "block string, doc_ids array<long>, held binary, words binary, tokens binary, ends binary")
+    return map_batches(docs, encode, "block long, doc_ids array<long>, held binary, words binary, tokens binary, ends binary")
 
 
 class _Block:
     def __init__(self, b: dict, i: int):
         get = lambda c, kind: np.frombuffer(b[c][i].as_py(), kind)
-        self.words, self.tokens, self.ends = get("words", "int64"), get("tokens", "int32"), get("ends", "int64")
+        self.words, self.tokens, self.ends = get("words", "int64"), _unpacked(b["tokens"][i].as_py()), get("ends", "int64")
         self.held = get("held", "uint8").astype(bool)
         self.sizes = np.diff(self.ends, prepend=0)
         self.trains = np.repeat(~self.held, self.sizes)  # by token
@@ -154,7 +165,7 @@ def _number(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, len(frequent))
 
 
-def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered: int = 1000, block_chars: int = 12_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered: int = 1000, block_chars: int = 8_000_000) -> DataFrame:
     """Score every text with a model learnt from the documents not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (log10
@@ -205,9 +216,9 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
     # What each block needs to know of its words.
     def distinct(batches):
         for name, t, *_ in _each(batches):
-            yield {"block": [name] * len(t.words), "number": np.arange(len(t.words)), "word": t.words}
+            yield {"block": np.full(len(t.words), name), "number": np.arange(len(t.words)), "word": t.words}
 
-    known = map_batches(blocks, distinct, "block string, number int, word long").join(words, "word")
+    known = map_batches(blocks, distinct, "block long, number int, word long").join(words, "word")
     lexicon = known.groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known"))
     kinds = classes + groups
     group_of = np.concatenate([np.bincount(fine * groups + coarse, pairs.sum(0), classes * groups).reshape(classes, groups).argmax(1), np.arange(groups), [0]])
@@ -228,11 +239,13 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
             c = n[t.tokens]
             starts = t.ends - t.sizes
             add = lambda x: np.add.reduceat(x, starts)
-            cells = np.repeat(np.arange(len(t.ends)), t.sizes) * (kinds + 2) * kinds + before * kinds + now
+            counted = add(np.log10((c + 1) / (n_all + v_all + 1))), add(np.log10((c + 1) / room[now])), add((c > 0).astype("int64"))
+            cells = before * kinds + now
+            del c, before, now, new
+            cells += np.repeat(np.arange(len(t.ends)) * ((kinds + 2) * kinds), t.sizes)
             cells, times = np.unique(cells, return_counts=True)
             cuts = np.searchsorted(cells, np.arange(1, len(t.ends)) * (kinds + 2) * kinds)
-            yield {"doc_id": b["doc_ids"][i].values, "held_out": t.held, "n_tokens": t.sizes, "n_known": add((c > 0).astype("int64")),
-                   "base_score": add(np.log10((c + 1) / (n_all + v_all + 1))), "words_score": add(np.log10((c + 1) / room[now])),
+            yield {"doc_id": b["doc_ids"][i].values, "held_out": t.held, "n_tokens": t.sizes, "n_known": counted[2], "base_score": counted[0], "words_score": counted[1],
                    "steps": [x.astype("int32").tobytes() for x in np.split(cells % ((kinds + 2) * kinds), cuts)],
                    "times": [x.astype("int32").tobytes() for x in np.split(times, cuts)]}
 
