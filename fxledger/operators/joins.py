@@ -15,6 +15,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     shuffle join (with adaptive skew splitting) instead of shipping an
     unbounded table to every task.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df)
     return df

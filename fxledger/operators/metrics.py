@@ -93,7 +93,7 @@ def revenue_kpis(window: DataFrame) -> DataFrame:
 def currency_share(window: DataFrame) -> DataFrame:
     """Each currency's fraction of total revenue (null when the total is 0)."""
     by_currency = revenue_by_currency(window)
-    total = window.agg(revenue_sum()).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())  # one row per currency
     share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return by_currency.select("currency", "revenue", share.alias("share")).orderBy(
         F.desc("revenue"), F.asc("currency"))
@@ -140,28 +140,21 @@ def metrics_history(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, ho
                     keep: int = 100) -> DataFrame:
     """Trailing-``hours`` revenue and count at each whole hour s <= as_of.
 
-    Facts are first summed per clock hour; a dense hourly series (bounded by
-    the time span, not by the data) then carries a sliding sum over the
-    ``hours`` buckets before each instant. Empty windows are skipped and the
-    latest ``keep`` instants are returned, newest first.
+    Facts are first summed per clock hour; each hour then counts toward the
+    ``hours`` instants after it. Instants whose window is empty don't appear;
+    the latest ``keep`` are returned, newest first.
     """
-    as_of_hour = as_of.replace(minute=0, second=0, microsecond=0)
-    end = as_of_literal(as_of_hour)
+    end = as_of_literal(as_of.replace(minute=0, second=0, microsecond=0))
     per_hour = (facts.where(F.col("transaction_date") < end)
                 .groupBy(F.date_trunc("hour", "transaction_date").alias("bucket"))
                 .agg(F.sum("usd_amount").alias("rev"), F.count(F.lit(1)).alias("n")))
-    bounds = per_hour.agg(F.min("bucket").alias("lo"))
-    instants = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), end, F.expr("INTERVAL 1 HOUR"))).alias("bucket"))
-    dense = instants.join(per_hour, "bucket", "left")
-    w = Window.orderBy("bucket").rowsBetween(-hours, -1)
-    sampled = dense.select(
-        F.col("bucket").alias("sampled_at"),
-        F.coalesce(F.sum("rev").over(w), zero()).cast(MONEY_TOTAL).alias("revenue"),
-        F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint").alias("transactions"))
-    # The instant one hour past the last bucket and beyond need the sequence to
-    # reach as_of; windows after the data are empty and dropped here.
-    return sampled.where(F.col("transactions") > 0).orderBy(F.desc("sampled_at")).limit(keep)
+    after = F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("_h")
+    sampled = (per_hour.select("*", after)
+               .select((F.col("bucket") + F.make_dt_interval(hours=F.col("_h"))).alias("sampled_at"), "rev", "n")
+               .where(F.col("sampled_at") <= end).groupBy("sampled_at")
+               .agg(F.coalesce(F.sum("rev"), zero()).cast(MONEY_TOTAL).alias("revenue"),
+                    F.sum("n").cast("bigint").alias("transactions")))
+    return sampled.orderBy(F.desc("sampled_at")).limit(keep)
 
 
 # Reference SQL (DuckDB) for the stored-fact questions with their default

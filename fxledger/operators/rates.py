@@ -65,10 +65,12 @@ def latest_rates_merged(ticks: DataFrame) -> DataFrame:
     """Last rate per currency over all ticks, seeded with USD = 1 when USD never
     appears. Partial aggregation keeps a hot currency cheap."""
     spark = ticks.sparkSession
-    merged = ticks.where(F.col("rate").isNotNull()).groupBy("currency").agg(
-        F.max_by("rate", F.struct(*LATEST_ORDER)).alias("rate"))
-    seed = spark.range(1).select(F.lit("USD").alias("currency"), F.lit(1).cast(RATE).alias("rate"))
-    return merged.unionByName(seed.join(merged, "currency", "left_anti"))
+    seen = ticks.where(F.col("rate").isNotNull()).select("currency", "rate", F.struct(*LATEST_ORDER).alias("at"))
+    # The seed comes before any tick, as nulls sort first.
+    seed = spark.range(1).select(F.lit("USD").alias("currency"), F.lit(1).cast(RATE).alias("rate"),
+                                 F.lit(None).cast(seen.schema["at"].dataType).alias("at"))
+    latest = F.max(F.struct(F.col("at").isNotNull().alias("seen"), "at", "rate"))["rate"]
+    return seen.unionByName(seed).groupBy("currency").agg(latest.alias("rate"))
 
 
 def latest_rates_with_time(ticks: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ class PartitionedTable:
                     F.col(version_col).desc_nulls_last(), F.col("_new").desc())
                 after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
                          .drop("_r", "_new"))
-            self._replace(after, dates, new_dates)
+            # A new row may lose to a stored version, so its date may end up empty.
+            self._replace(after, dates, new_dates if version_col is None else set())
 
     def replace_partitions(self, rows: DataFrame, dates: Sequence) -> None:
         """Make the partitions ``dates`` hold exactly ``rows`` (others untouched)."""

@@ -17,9 +17,16 @@ def decode_fx_messages(messages: DataFrame) -> DataFrame:
     Null for null, empty or malformed text and for JSON that is not an object.
     Keys are kept exactly as written. JSON strings map to their content, JSON
     null to null, nested objects and arrays to their JSON text, and numbers to
-    Spark's decimal text of the same value (``1E5`` reads ``100000.0``).
+    Spark's decimal text of the same value (``1E5`` reads ``100000.0``). A key
+    that is repeated keeps its last value.
     """
-    return messages.withColumn("payload", F.from_json("value", PAYLOAD_TYPE))
+    # As the only element of an array, the object can't be followed by other text.
+    alone = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{PAYLOAD_TYPE}>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    decoded = messages.withColumn("payload", F.when(F.size(alone) == 1, alone[0]))
+    payload, keys = F.col("payload"), F.array_distinct(F.map_keys("payload"))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(payload), lambda e: e["key"] == k), -1)["value"])
+    return decoded.withColumn("payload", F.when(F.size(keys) < F.size(payload), F.map_from_arrays(keys, last)).otherwise(payload))
 
 
 def accepted_fx_messages(decoded: DataFrame) -> DataFrame:

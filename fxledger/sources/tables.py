@@ -13,13 +13,13 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows round-robin over the session's parallelism when a scan
-    yields fewer partitions (a small table stored as one row group).
+    yields very few partitions (a small table stored as one row group).
 
-    Large inputs already arrive in many splits and pass through unchanged;
-    small ones would otherwise run their row-wise cleaning in a single task.
+    Larger inputs pass through unchanged, also where the cluster has more cores
+    than they have splits: an extra shuffle of the whole feed would cost more.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, 5):
         return df.repartition(slots)
     return df
 
