@@ -126,10 +126,11 @@ def _columns(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string"), F.length("text").alias("n_chars"))
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 3000) -> CoTrained:
+def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 3000) -> CoTrained | None:
     """Co-train on at most ``labelled`` labelled and ``unlabelled`` other
     documents, chosen by a hash of their ids. A document is good if its
-    quality is 1 and it isn't toxic; labels with nulls aren't used."""
+    quality is 1 and it isn't toxic; labels with nulls aren't used. None if
+    the labels don't show both kinds."""
     good = labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy("doc_id").agg(
         F.min(F.expr("int(quality = 1 and toxic = 0)")).alias("good"))
     by_hash = (F.xxhash64("doc_id"), "doc_id")
@@ -137,7 +138,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled:
     others = docs.select("doc_id").where("doc_id is not null").join(good, "doc_id", "left_anti").orderBy(*by_hash).limit(unlabelled)
     chosen = some.union(others.select("doc_id", F.lit(None).cast("int")))
     rows = _with_terms(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    return CoTrained([(set(r["text_terms"]), set(r["metadata_terms"]), r["good"]) for r in rows.orderBy("doc_id").toLocalIterator()])
+    chosen_rows = [(set(r["text_terms"]), set(r["metadata_terms"]), r["good"]) for r in rows.orderBy("doc_id").toLocalIterator()]
+    return CoTrained(chosen_rows) if {0, 1} <= {r[2] for r in chosen_rows} else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, labelled: int = 6000, unlabelled: int = 3000) -> DataFrame:
@@ -146,14 +148,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, la
 
     Null and empty texts are scored by what an empty text shows; missing
     metadata is a value of its own; repeated rows score alike. Columns named
-    quality_score or keep are replaced. Without any documents there is nothing
-    to learn from and no rows are returned.
+    quality_score or keep are replaced. An empty table gives no rows. Where the
+    labels don't show both good and bad documents, there is nothing to learn:
+    scores are null and every document is kept.
     """
     docs = docs.drop("quality_score", "keep")
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes) + ", quality_score double, keep boolean"
     if docs.isEmpty():
         return docs.selectExpr("*", "0D quality_score", "false keep")
     model = train(docs, labels, labelled, unlabelled)
+    if model is None:
+        return docs.selectExpr("*", "cast(null as double) quality_score", "true keep")
 
     def score(batches):
         for b in batches:

@@ -212,6 +212,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each component left: the smallest doc_id."""
-    kept = near_duplicates(docs, shingle, bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept_doc")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_doc"), "left_semi")
+    """``docs`` with one document of each component left: the smallest doc_id.
+
+    Rows that repeat a doc_id and its text become one. Rows without a doc_id
+    can't be named in a component and stay.
+    """
+    found = near_duplicates(docs, shingle, bits)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
+    merged = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(merged).select(*docs.columns)

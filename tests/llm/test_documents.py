@@ -135,6 +135,16 @@ def test_near_duplicates(spark, texts):
     assert {i: (f"{p:016x}", want[i]) for i, p in enumerate(prints)} == {i: (r["fingerprint"], r["component_id"]) for i, r in got.items()}
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Copies go, repeated rows become one, rows without an id stay."""
+    texts = ["some words of the first text here", "some words of the first text here", "quite another one, with its own words", "quite another one, with its own words",
+             "some words of the first text here", "a third text that nothing else is like"]
+    docs = frame(spark, texts, [3, 1, 5, 5, None, None])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, texts[1]), (5, texts[2]), (0, texts[4]), (0, texts[5])])
+
+
 @pytest.mark.parametrize("most", [4, 1024])
 def test_close_links_find_every_neighbour(spark, most):
     r = random.Random(9)

@@ -93,3 +93,10 @@ def test_quality_on_held_out_documents(spark):
     held = [x for x in scored if 600 <= x["doc_id"] < 1000]
     assert sum(x["keep"] == (x["doc_id"] % 6 > 1) for x in held) >= 0.95 * len(held)
     assert quality.score_quality(docs.limit(0), table).count() == 0
+
+
+def test_labels_of_one_kind_reject_nothing(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "a", 6) for i in range(5)], "doc_id long, text string, lang string, source string, n_chars long")
+    good = spark.createDataFrame([(i, 1, 0) for i in range(3)], "doc_id long, quality int, toxic int")
+    for labels in (good, good.limit(0)):
+        assert {(x["quality_score"], x["keep"]) for x in quality.score_quality(docs, labels).collect()} == {(None, True)}
