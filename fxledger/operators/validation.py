@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fxledger import params
 from fxledger.functions import as_of_literal
+from fxledger.session import shared_dir
 
 
 def _fails(predicate: Column) -> Column:
@@ -76,6 +77,14 @@ def valid_transactions(deduped: DataFrame) -> DataFrame:
     return judge_transactions(deduped).where("is_valid").select(*params.TRANSACTION_FIELDS)
 
 
+def _with_total(rejected: DataFrame) -> DataFrame:
+    """Rejects with their number. They are written once to the shared folder,
+    so that counting them doesn't judge the whole feed again."""
+    shared_dir(rejected.sparkSession)
+    rejected = rejected.checkpoint()
+    return rejected.withColumn("total_errors", F.lit(rejected.count()).cast("bigint"))
+
+
 def transaction_error_report(deduped: DataFrame) -> DataFrame:
     """One entry per rejected row with its codes joined, and the total count."""
     rejected = judge_transactions(deduped).where(~F.col("is_valid"))
@@ -84,8 +93,7 @@ def transaction_error_report(deduped: DataFrame) -> DataFrame:
         F.coalesce(F.col("transaction_id"), F.lit("unknown")).alias("transaction_id"),
         F.array_join("errors", "; ").alias("error"),
     )
-    total = rejected.agg(F.count(F.lit(1))).scalar()
-    return rejected.withColumn("total_errors", total.cast("bigint"))
+    return _with_total(rejected)
 
 
 def fx_tick_error(
@@ -120,5 +128,4 @@ def fx_error_report(ticks: DataFrame, as_of: datetime = params.DEFAULT_AS_OF) ->
     """Rejected ticks with their first failure and the total number rejected."""
     rejected = judge_fx_ticks(ticks, as_of).where(F.col("error").isNotNull()).select(
         "msg_offset", "currency", "error")
-    total = rejected.agg(F.count(F.lit(1))).scalar()
-    return rejected.withColumn("total_errors", total.cast("bigint"))
+    return _with_total(rejected)

@@ -143,7 +143,9 @@ def test_quarantine_and_sinks(spark, small, feed):
     for r in q:
         assert r["amount"] == by_seq[r["seq"]]["amount"] and r["country"] == by_seq[r["seq"]]["country"]
     valid = {r["transaction_id"]: r for r in runs.run_valid_transactions(spark, small).collect()}
-    for r in runs.run_load_transactions_jdbc(spark, small).collect():
+    loaded = runs.run_load_transactions_jdbc(spark, small).collect()
+    assert len(loaded) == len(valid)
+    for r in loaded:
         assert tuple(r) == tuple(valid[r["transaction_id"]])
     csv = runs.run_export_csv(spark, small).collect()
     assert len(csv) == len(valid)
@@ -282,6 +284,12 @@ def test_all_invalid_hour_fails_and_writes_nothing(spark, small, tmp_path):
     assert empty.success and empty.read == 0
     late = batch.reconcile_late(bad, t.rate_book(), table)
     assert late.success and got_rows(table.read()) == before
+    # Delivered again, now valid (made up as well): the hour's old rejects go.
+    good = made_up_raw(spark, [("TX-1000000001-2025", "u", "US", "USD", "5.00", "Food", "2025-03-30 23:20:00", "b", 3, created)])
+    assert q.read().count() == 2
+    assert batch.process_hour(good, t.rate_book(), table, dt.datetime(2025, 3, 30, 23, tzinfo=dt.timezone.utc),
+                              quarantine=q).written == 1
+    assert q.read().count() == 0
 
 
 def test_ingest_resumes_after_last_committed_day(spark, small, tmp_path):
