@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions import bround_money, exact_divide_to_cents
 from fxledger.operators.joins import broadcast_if_small
 from fxledger.params import BROADCAST_ROW_LIMIT
-from fxledger.operators.rates import ARRIVAL_ORDER
+from fxledger.operators.rates import ARRIVAL_ORDER, with_next_time
 from fxledger.schemas import MONEY, RATE
 
 
@@ -130,10 +130,9 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
     live = F.lit(None).cast(RATE)
     if width:
         micros = width * 1_000_000
-        nxt = F.lead("rate_time").over(Window.partitionBy("currency").orderBy("rate_time"))
         start_b = F.floor(F.unix_micros("rate_time") / micros)
         end_b = F.floor((F.unix_micros("next_time") - 1) / micros)
-        intervals = (per_time.withColumn("next_time", nxt)
+        intervals = (with_next_time(per_time)
                      .withColumn("_b", F.explode(F.sequence(
                          start_b, F.when(F.col("next_time").isNull(), start_b).otherwise(end_b))))
                      .select(F.col("currency").alias("_iv_cur"), F.col("_b").alias("_iv_b"),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fxledger import params
 from fxledger.functions import as_of_literal
+from fxledger.operators.cleaning import clean_category
+from fxledger.operators.joins import broadcast_if_small
 from fxledger.schemas import MONEY_TOTAL, RATE
 
 
@@ -111,6 +113,67 @@ def top_users(window: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc_nulls_last("total_spent"), F.asc("user_id")).limit(k))
 
 
+def revenue_by_category(window: DataFrame, raw: DataFrame) -> DataFrame:
+    """USD revenue and rows per product category, largest first.
+
+    Facts hold no category: it comes from the latest delivered version of the
+    same transaction in the raw feed, and is UNKNOWN where the feed has none.
+    """
+    wanted = broadcast_if_small(window.select("transaction_id"))
+    latest = (raw.select("transaction_id", "product_category", "seq").join(wanted, "transaction_id", "left_semi")
+              .groupBy("transaction_id").agg(F.max(F.struct("seq", "product_category"))["product_category"].alias("raw")))
+    category = clean_category(F.col("raw"))
+    return (window.join(latest, "transaction_id", "left").groupBy(category.alias("product_category"))
+            .agg(revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+            .orderBy(F.desc("revenue"), "product_category"))
+
+
+def revenue_by_filter(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF,
+                      ranges: tuple[int, ...] = (12, 24)) -> DataFrame:
+    """``revenue_kpis`` for every choice of hours, country and currency; null
+    stands for all countries or all currencies.
+
+    Facts are summed once per range, country and currency; the choices are
+    built from those few sums. Choosing everything gives a row even without facts.
+    """
+    hours = F.filter(F.array(*map(F.lit, ranges)), lambda h: F.col("transaction_date") >= as_of_literal(as_of) - F.make_dt_interval(hours=h))
+    cells = (trailing_window(facts, max(ranges), as_of).select("country", "original_currency", "usd_amount", F.explode(hours).alias("hours"))
+             .groupBy("hours", "country", "original_currency").agg(F.sum("usd_amount").alias("usd"), F.count(F.lit(1)).alias("n")))
+    nothing = facts.sparkSession.createDataFrame([(h, None, None, None, 0) for h in ranges], cells.schema)
+    either = lambda c: F.explode(F.array_distinct(F.array(F.col(c), F.lit(None))))
+    choices = (cells.unionByName(nothing).withColumn("chosen_country", either("country"))
+               .withColumn("currency", either("original_currency")))
+    return choices.groupBy("hours", "chosen_country", "currency").agg(
+        revenue_sum("usd").alias("total_revenue"), F.countDistinct("country").alias("active_countries"),
+        F.countDistinct("original_currency").alias("active_currencies"), F.sum("n").alias("transactions"),
+    ).withColumnRenamed("chosen_country", "country")
+
+
+def revenue_growth(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Revenue per currency in the last ``days`` and in as many days before, and
+    the current revenue at the previous period's mean rate.
+
+    Only converted facts count. The difference between ``revenue`` and
+    ``constant_revenue`` is the growth due to exchange rates.
+    """
+    middle = as_of_literal(as_of - timedelta(days=days))
+    rows = trailing_window(facts, 48 * days, as_of, until=as_of).where("usd_amount is not null and fx_rate is not null")
+    now = F.col("transaction_date") >= middle
+    sums = rows.groupBy(F.col("original_currency").alias("currency")).agg(
+        F.coalesce(F.sum(F.when(now, F.col("usd_amount"))), zero()).cast(MONEY_TOTAL).alias("revenue"),
+        F.coalesce(F.sum(F.when(~now, F.col("usd_amount"))), zero()).cast(MONEY_TOTAL).alias("previous_revenue"),
+        F.round(F.try_divide(F.sum(F.when(~now, F.col("fx_rate"))), F.count(F.when(~now, 1)).cast("decimal(20,0)")), 6)
+        .cast(RATE).alias("previous_rate"),
+        F.coalesce(F.sum(F.when(now, F.col("original_amount"))), zero()).cast(MONEY_TOTAL).alias("_amount"))
+    # Cents and millionths as whole numbers, so that half a cent is exact: such
+    # large sums leave a decimal quotient too few places.
+    whole = sums.selectExpr("*", "cast(_amount * 100 as decimal(30,0)) * 1000000BD _n", "nullif(cast(previous_rate * 1000000 as decimal(18,0)), 0) _r")
+    halves = whole.selectExpr("*", "_n div _r _cents", "2 * (_n % _r) - _r _over")
+    up = "case when _over > 0 or (_over = 0 and _cents % 2 = 1) then 1 else 0 end"
+    return halves.selectExpr("currency", "revenue", "previous_revenue", "previous_rate",
+                             f"cast((_cents + {up}) * 0.01BD as decimal(28,2)) constant_revenue")
+
+
 def rollup_cutoff(as_of: datetime, hours: int = 48) -> datetime:
     return as_of.replace(minute=0, second=0, microsecond=0) - timedelta(hours=hours)
 
@@ -263,3 +326,34 @@ SELECT sampled_at, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS revenue, count
 FROM s JOIN f ON f.t >= s.sampled_at - INTERVAL 24 HOUR AND f.t < s.sampled_at
 GROUP BY sampled_at ORDER BY sampled_at DESC LIMIT 100
 """
+
+REVENUE_BY_FILTER_SQL = """
+WITH h AS (SELECT unnest([12, 24])::INT AS hours),
+w AS (SELECT hours, f.* FROM h JOIN fact_store f
+      ON transaction_date >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - to_hours(hours)),
+g AS (SELECT hours, country, original_currency AS currency, coalesce(sum(usd_amount), 0)::DECIMAL(28,2) AS total_revenue,
+             count(DISTINCT country)::BIGINT AS active_countries,
+             count(DISTINCT original_currency)::BIGINT AS active_currencies, count(*)::BIGINT AS transactions
+      FROM w GROUP BY GROUPING SETS ((hours), (hours, country), (hours, original_currency), (hours, country, original_currency)))
+SELECT * FROM g
+UNION ALL SELECT hours, NULL, NULL, 0, 0, 0, 0 FROM h WHERE hours NOT IN (SELECT hours FROM w)
+"""
+
+REVENUE_GROWTH_SQL = """
+WITH f AS (
+  SELECT *, transaction_date >= TIMESTAMPTZ '2025-03-24 00:00:00+00' AS is_now FROM fact_store
+  WHERE usd_amount IS NOT NULL AND fx_rate IS NOT NULL
+    AND transaction_date >= TIMESTAMPTZ '2025-03-17 00:00:00+00' AND transaction_date < TIMESTAMPTZ '2025-03-31 00:00:00+00'),
+g AS (
+  SELECT original_currency AS currency, coalesce(sum(usd_amount) FILTER (is_now), 0)::DECIMAL(28,2) AS revenue,
+         coalesce(sum(usd_amount) FILTER (NOT is_now), 0)::DECIMAL(28,2) AS previous_revenue,
+         sum((fx_rate * 1000000)::HUGEINT) FILTER (NOT is_now) AS s, count(*) FILTER (NOT is_now) AS n,
+         coalesce(sum((original_amount * 100)::HUGEINT) FILTER (is_now), 0) * 1000000 AS a
+  FROM f GROUP BY 1),
+r AS (SELECT *, CASE WHEN n > 0 THEN nullif((2 * s + n) // (2 * n), 0) END AS rate FROM g)
+SELECT currency, revenue, previous_revenue,
+       (CASE WHEN n > 0 THEN (2 * s + n) // (2 * n) END::DECIMAL(18,0) * 0.000001)::DECIMAL(12,6) AS previous_rate,
+       ((a // rate + CASE WHEN 2 * (a % rate) > rate OR (2 * (a % rate) = rate AND (a // rate) % 2 = 1) THEN 1 ELSE 0 END)
+        ::DECIMAL(18,0) * 0.01)::DECIMAL(28,2) AS constant_revenue
+FROM r
+"""

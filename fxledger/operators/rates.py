@@ -8,7 +8,9 @@ stored", because a DataFrame has no row order of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions import parse_event_time
@@ -126,3 +128,45 @@ def first_stored_ticks(ticks: DataFrame) -> DataFrame:
 def lookup_rate(currencies: DataFrame, merged: DataFrame) -> DataFrame:
     """Current rate of each given currency, null when never seen."""
     return currencies.select("currency").distinct().join(merged, "currency", "left")
+
+
+def with_next_time(points: DataFrame) -> DataFrame:
+    """Add ``next_time``, the following rate_time of the same currency (null for
+    the last), to rows that are unique in (currency, rate_time).
+
+    Points are ordered within a day; only each day's first point is carried to
+    the day before it, so no task holds a whole currency.
+    """
+    day = F.to_date("rate_time").alias("_day")
+    dated = points.select("*", day)
+    following = F.lead("first").over(Window.partitionBy("currency").orderBy("_day"))
+    days = (dated.groupBy("currency", "_day").agg(F.min("rate_time").alias("first"))
+            .select("currency", "_day", following.alias("_later")))
+    within = F.lead("rate_time").over(Window.partitionBy("currency", "_day").orderBy("rate_time"))
+    return (dated.withColumn("_next", within).join(days, ["currency", "_day"])
+            .select(*points.columns, F.coalesce("_next", "_later").alias("next_time")))
+
+
+def rate_gaps(valid_ticks: DataFrame) -> DataFrame:
+    """Longest interval between consecutive rate times of each currency (the
+    earliest of equals; null with a single time), and its last rate time."""
+    points = with_next_time(valid_ticks.select("currency", "rate_time").distinct())
+    micros = F.unix_micros("next_time") - F.unix_micros("rate_time")
+    gap = F.when(F.col("next_time").isNotNull(), F.struct(
+        micros.alias("micros"), (-F.unix_micros("rate_time")).alias("earliest"), "rate_time", "next_time"))
+    longest = points.groupBy("currency").agg(F.max(gap).alias("g"), F.max("rate_time").alias("last_tick"))
+    seconds = (F.col("g.micros").cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return longest.select("currency", seconds.alias("longest_gap_seconds"), F.col("g.rate_time").alias("gap_start"),
+                          F.col("g.next_time").alias("gap_end"), "last_tick")
+
+
+def rate_changes(history: DataFrame, since: Column) -> DataFrame:
+    """First and last rate of each currency from ``since`` on, and the change in
+    per cent. Rates are units per USD: a rise means the currency lost value."""
+    point = F.struct("rate_time", "rate")
+    ends = history.where(F.col("rate_time") >= since).groupBy("currency").agg(
+        F.min(point).alias("a"), F.max(point).alias("z"))
+    change = 100 * (F.col("z.rate") - F.col("a.rate")).cast("double") / F.col("a.rate").cast("double")
+    return ends.select("currency", F.col("a.rate_time").alias("first_time"), F.col("a.rate").alias("first_rate"),
+                       F.col("z.rate_time").alias("last_time"), F.col("z.rate").alias("last_rate"),
+                       change.alias("change_pct"))

@@ -18,7 +18,7 @@ from fxledger import params
 from fxledger.functions import as_of_literal
 from fxledger.operators import cleaning, conversion, metrics, rates, validation
 from fxledger.operators.facts import judged_first_versions, quarantine_rows, revenue_facts
-from fxledger.plans import batch, history
+from fxledger.plans import batch, history, repairs
 from fxledger.plans.store import fact_table, rollup_table
 from fxledger.schemas import MONEY_TOTAL, RATE
 from fxledger.session import prepare, run_dir
@@ -360,6 +360,17 @@ def run_fx_trends(spark: SparkSession, folder: str, currency: str = "EUR", hours
     return history.fx_trends(hist, currency, as_of_literal(as_of - timedelta(hours=hours)))
 
 
+def run_fx_rate_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Longest silence between valid ticks of each currency, and its last tick."""
+    return rates.rate_gaps(valid_ticks(spark, folder, as_of))
+
+
+def run_fx_rate_changes(spark: SparkSession, folder: str, hours: int = 24, as_of: datetime = AS_OF) -> DataFrame:
+    """First rate, last rate and percentage change per currency in the window."""
+    hist = rates.first_stored_ticks(valid_ticks(spark, folder, as_of))
+    return rates.rate_changes(hist, as_of_literal(as_of - timedelta(hours=hours)))
+
+
 def run_publish_fx(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Valid ticks re-encoded as one flat JSON message per rate_time and
     written to a topic-like folder, then read back."""
@@ -438,6 +449,21 @@ def run_metrics_history(spark: SparkSession, folder: str, hours: int = 24, as_of
     return metrics.metrics_history(_tables(spark, folder).facts(), as_of, hours)
 
 
+def run_revenue_by_category(spark: SparkSession, folder: str, hours: int = 24, as_of: datetime = AS_OF) -> DataFrame:
+    """USD revenue and transactions per product category of the window."""
+    return metrics.revenue_by_category(_window(spark, folder, hours, as_of), _tables(spark, folder).transactions())
+
+
+def run_revenue_by_filter(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Headline numbers for every choice of time range, country and currency."""
+    return metrics.revenue_by_filter(_tables(spark, folder).facts(), as_of)
+
+
+def run_revenue_growth(spark: SparkSession, folder: str, days: int = 7, as_of: datetime = AS_OF) -> DataFrame:
+    """Revenue per currency against the previous period, also at its exchange rate."""
+    return metrics.revenue_growth(_tables(spark, folder).facts(), as_of, days)
+
+
 def valid_rate_count(tick_rows: DataFrame, as_of: datetime) -> DataFrame:
     """Currencies whose current rate passes the rate checks and is not future-dated."""
     latest = rates.latest_rates_with_time(tick_rows)
@@ -549,6 +575,24 @@ def run_refresh_hourly_rollup(spark: SparkSession, folder: str, as_of: datetime
     return table.read()
 
 
+def run_restate_facts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A copy of the fact store restated at event-time streamed rates."""
+    t = _tables(spark, folder)
+    _, store = _store_copy(spark, t, "restate")
+    repairs.restate_facts(store, valid_ticks(spark, folder, as_of), t.rate_book(), as_of)
+    return store.read()
+
+
+def run_repair_rejects(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """A copy of the fact store with the rejects that pass under more country names."""
+    t = _tables(spark, folder)
+    base, store = _store_copy(spark, t, "repair")
+    q = batch.Quarantine(spark, f"{base}/rejects")
+    q.write(quarantine_rows(judged_first_versions(t.transactions(), as_of)), "full-feed")
+    repairs.repair_rejects(q, store, t.rate_book(), as_of=as_of)
+    return store.read()
+
+
 def run_load_transactions_jdbc(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                                url: str | None = None) -> DataFrame:
     """Valid transactions appended to a database table in pages, read back.
@@ -587,3 +631,10 @@ def run_rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
     from fxledger.operators.quality import rollup_drift
     t = _tables(spark, folder)
     return rollup_drift(t.facts(), t.rollup())
+
+
+def run_reconcile_facts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Stored facts that are missing, different, rejected or unknown at the source."""
+    from fxledger.operators.quality import reconcile_facts
+    t = _tables(spark, folder)
+    return reconcile_facts(t.facts(), judged_first_versions(t.transactions(), as_of), t.rate_book())

@@ -22,6 +22,8 @@ CASES = [
     (runs.run_top_users, metrics.TOP_USERS_SQL, True),
     (runs.run_hourly_rollup, metrics.HOURLY_ROLLUP_SQL, False),
     (runs.run_metrics_history, metrics.METRICS_HISTORY_SQL, True),
+    (runs.run_revenue_by_filter, metrics.REVENUE_BY_FILTER_SQL, False),
+    (runs.run_revenue_growth, metrics.REVENUE_GROWTH_SQL, False),
     (runs.run_filter_fx_messages, FILTER_FX_MESSAGES_SQL, False),
     (runs.run_refresh_hourly_rollup, REFRESHED_ROLLUP_SQL, False),
 ]
