@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from fxledger.params import EVENT_TIME_PATTERN
 
 
-def as_of_literal(as_of: datetime) -> Column:
-    """A timestamp literal for an evaluation instant; naive values mean UTC."""
+def as_of_literal(as_of: datetime | Column) -> Column:
+    """A timestamp literal for an evaluation instant; naive values mean UTC. A
+    column passes through, for rows that each have their own."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=timezone.utc)
     return F.lit(as_of).cast("timestamp")

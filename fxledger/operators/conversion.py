@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fxledger.functions import bround_money, exact_divide_to_cents
 from fxledger.operators.joins import broadcast_if_small
-from fxledger.params import BROADCAST_ROW_LIMIT
+from fxledger.params import BROADCAST_BYTES
 from fxledger.operators.rates import ARRIVAL_ORDER, with_next_time
 from fxledger.schemas import MONEY, RATE
 
@@ -105,7 +105,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
                   rate_col: str = "units_per_usd", bucket_seconds: int | None = None,
                   materialize: Callable[[DataFrame], DataFrame] = _checkpointed,
-                  broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Convert each transaction at the latest tick at or before its time.
 
     Per currency, ticks become intervals ``[rate_time, next rate_time)``
@@ -149,7 +149,7 @@ def convert_as_of(valid: DataFrame, ticks: DataFrame, rates: DataFrame,
         # does not send them all to one task.
         tx = tx.withColumn("_tb", F.when(F.col("currency") != "USD", F.floor(F.unix_micros(t) / micros))
                            .otherwise(-1 - F.pmod(F.xxhash64("transaction_id"), F.lit(1024))))
-        iv = broadcast_if_small(intervals, broadcast_rows)
+        iv = broadcast_if_small(intervals, broadcast_bytes)
         cond = ((tx["currency"] == iv["_iv_cur"]) & (tx["_tb"] == iv["_iv_b"])
                 & (iv["_iv_from"] <= t) & (iv["_iv_to"].isNull() | (t < iv["_iv_to"])))
         tx = tx.join(iv, cond, "left")

@@ -147,6 +147,15 @@ def with_next_time(points: DataFrame) -> DataFrame:
             .select(*points.columns, F.coalesce("_next", "_later").alias("next_time")))
 
 
+def ticks_from(ticks: DataFrame, start: Column) -> DataFrame:
+    """The ticks that count from ``start`` on: later ones, and of each currency
+    those at its last rate_time up to there."""
+    t = F.col("rate_time")
+    last = ticks.where(t <= start).groupBy("currency").agg(F.max("rate_time").alias("rate_time"))
+    return ticks.where(t > start).unionByName(
+        ticks.join(last, ["currency", "rate_time"], "left_semi").select(*ticks.columns))
+
+
 def rate_gaps(valid_ticks: DataFrame) -> DataFrame:
     """Longest interval between consecutive rate times of each currency (the
     earliest of equals; null with a single time), and its last rate time."""

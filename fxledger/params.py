@@ -76,5 +76,5 @@ FACT_COLUMNS = [
     "usd_amount", "fx_rate", "transaction_date", "processed_at",
 ]
 
-# Most rows a lookup table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest lookup table, in bytes, to be broadcast to every task.
+BROADCAST_BYTES = 128 << 20

@@ -150,6 +150,56 @@ class PartitionedTable:
             empty.write.mode("overwrite").parquet(f"{self.path}/{part}={text}")
 
 
+class Changes:
+    """Small batches of changes to a table, merged into it now and then.
+
+    Adding a batch writes its rows and nothing else. After every
+    ``merge_every`` batches the changes since the last merge are upserted
+    together. Of several versions of a key the largest always wins, so a batch
+    added again, or a merge done again after a failure, changes nothing.
+    Folders of merged periods are not read any more and may be deleted.
+    """
+
+    merge_every = 20
+
+    def __init__(self, table: PartitionedTable, path: str, version_col: str):
+        self.table, self.path, self.version_col = table, path, version_col
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        period = batch_id // self.merge_every
+        (rows.select(*self.table.schema.fieldNames()).write.mode("overwrite")
+         .parquet(f"{self.path}/period={period}/batch={batch_id}"))
+        if (batch_id + 1) % self.merge_every == 0:
+            self.merge()
+
+    def _pending(self) -> DataFrame | None:
+        """Changes of the last period; all earlier ones have been merged."""
+        schema = T.StructType([*self.table.schema, T.StructField("period", T.LongType()), T.StructField("batch", T.LongType())])
+        try:
+            rows = self.table.spark.read.schema(schema).parquet(self.path)
+            last = rows.agg(F.max("period")).first()[0]
+        except AnalysisException:
+            return None
+        return rows.where(F.col("period") == F.lit(last)).drop("period", "batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*self.table.key).orderBy(F.col(self.version_col).desc_nulls_last())
+        return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r")
+
+    def merge(self) -> None:
+        """Upsert the changes that are not in the table yet."""
+        pending = self._pending()
+        if pending is not None:
+            self.table.upsert(self._latest(pending), self.version_col)
+
+    def read(self) -> DataFrame:
+        """The table as it is with all changes added so far."""
+        pending = self._pending()
+        if not self.table.exists():
+            return self._latest(pending)
+        return self.table.read() if pending is None else self._latest(self.table.read().unionByName(pending))
+
+
 def _hour_label(t: Column) -> Column:
     return F.date_format(t, "yyyy-MM-dd-HH")
 

@@ -213,7 +213,7 @@ def test_as_of_shuffle_path_equals_broadcast_path(spark, small):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = conversion.convert_as_of(v, ticks, t.rate_book(), broadcast_rows=10)
+        df = conversion.convert_as_of(v, ticks, t.rate_book(), broadcast_bytes=10)
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
             df.explain()
