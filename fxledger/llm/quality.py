@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from operator import eq
 
 import numpy as np
@@ -42,7 +43,7 @@ def metadata_terms(source: str | None, lang: str | None, chars: int | None) -> s
 class Logistic:
     """Logistic regression on sets of terms, fitted by gradient descent."""
 
-    def __init__(self, rows: list[set[str]], good: np.ndarray, weight: np.ndarray, terms: int = 2000, steps: int = 300):
+    def __init__(self, rows: list[Collection[str]], good: np.ndarray, weight: np.ndarray, terms: int = 2000, steps: int = 300):
         """Uses the ``terms`` terms whose share differs most between good and
         bad rows, for its size."""
         seen, in_good = Counter(), Counter()
@@ -54,8 +55,9 @@ class Logistic:
         differs = lambda t: abs(in_good[t] - seen[t] * share) / (seen[t] * share * (1 - share) + 1) ** 0.5
         used = sorted((t for t in seen if seen[t] >= 3), key=lambda t: (-differs(t), t))[:terms]
         number = {t: i for i, t in enumerate(used)}
-        at = [[number[t] for t in row if t in number] for row in rows]
-        row_of, term = np.repeat(np.arange(len(rows)), [len(a) for a in at]), np.array([i for a in at for i in a], int)
+        at = [np.fromiter((number[t] for t in row if t in number), "int64") for row in rows]
+        row_of, term = np.repeat(np.arange(len(rows)), [len(a) for a in at]), np.concatenate(at)
+        del at
         w, bias, memory, bias_memory = np.zeros(len(used)), 0.0, np.full(len(used), 1e-6), 1e-6
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row_of, w[term], len(rows)), -30, 30)))
@@ -67,7 +69,7 @@ class Logistic:
             bias -= 0.3 * error.sum() / weight.sum() / bias_memory ** 0.5
         self.weights, self.bias = {t: float(x) for t, x in zip(used, w, strict=True)}, float(bias)
 
-    def score(self, row: set[str]) -> float:
+    def score(self, row: Collection[str]) -> float:
         return self.bias + sum(self.weights[t] for t in self.weights.keys() & row)
 
 
@@ -87,7 +89,7 @@ def _combined(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Text and metadata classifiers and the weights that combine them."""
 
-    def __init__(self, rows: list[tuple[set, set, int | None]], rounds: int = 3, sure: float = 0.97):
+    def __init__(self, rows: list[tuple[Collection[str], Collection[str], int | None]], rounds: int = 3, sure: float = 0.97):
         """``rows``: text terms, metadata terms, and 1 (good), 0 or None (unlabelled)."""
         labelled = [r for r in rows if r[2] is not None]
         pool = [r for r in rows if r[2] is None]
@@ -138,7 +140,9 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled:
     others = docs.select("doc_id").where("doc_id is not null").join(good, "doc_id", "left_anti").orderBy(*by_hash).limit(unlabelled)
     chosen = some.union(others.select("doc_id", F.lit(None).cast("int")))
     rows = _with_terms(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    chosen_rows = [(set(r["text_terms"]), set(r["metadata_terms"]), r["good"]) for r in rows.orderBy("doc_id").toLocalIterator()]
+    known: dict[str, str] = {}  # documents share most terms: keep each once
+    terms = lambda row: tuple(known.setdefault(t, t) for t in row)
+    chosen_rows = [(terms(r["text_terms"]), terms(r["metadata_terms"]), r["good"]) for r in rows.orderBy("doc_id").toLocalIterator()]
     return CoTrained(chosen_rows) if {0, 1} <= {r[2] for r in chosen_rows} else None
 
 
