@@ -4,9 +4,8 @@ Invented and natural prose repeats most of its words, and the ``tokenizers``
 library spends most of its time on splitting and on words it has met before.
 ``TextEncoder`` cuts a text where no token can cross, asks the library for
 each piece once, and joins the remembered ids; texts whose white space makes
-such cuts unsafe are encoded whole. The ids equal those of
-``encode(text, add_special_tokens=False)``, with the strings of special
-tokens read as ordinary text.
+such cuts unsafe, or that hold the string of an added token, are encoded whole.
+The ids equal those of ``encode(text, add_special_tokens=False)``.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ class TextEncoder(dict):
         ``remembered``: words kept at a time, which bounds memory."""
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalizer, self.limit = self.tokenizer.normalizer, remembered
         self.drops_space = not self._whole(" ")
         self.pieces = _Pieces(self.tokenizer.model)
@@ -86,8 +85,11 @@ class TextEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode()
+        lower = raw.lower()
+        if any(t in lower for t in self.added):  # in capitals it is ordinary text, but its lower-cased word isn't
+            return self._whole(text)
         if self.drops_space:
-            words = (raw if _COMBINING.search(raw) else raw.lower()).split()
+            words = (raw if _COMBINING.search(raw) else lower).split()
         elif _RUNS.search(raw):
             return self._whole(text)
         else:

@@ -52,11 +52,11 @@ def texts():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_word_by_word_encoding_equals_whole_encoding(name, texts):
     r = random.Random(1)
-    bits = ["a", " ", "\n", "\t", "  ", "It's", "'s", "é", "é", "J̌", "12", "3.5", ".", "!!", "…", "<|endoftext|>", "ΑΣ", "İ", "½", "　", "Y", "|", "\r\n", "日本", "_", "'", "\x1c", "\x00"]
+    bits = ["a", " ", "\n", "\t", "  ", "It's", "'s", "é", "é", "J̌", "12", "3.5", ".", "!!", "…", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "ΑΣ", "İ", "½", "　", "Y", "|", "\r\n", "日本", "_", "'", "\x1c", "\x00"]
     some = [t or "" for t in texts] + ["".join(r.choice(bits) for _ in range(r.randint(0, 12))) for _ in range(4000)]
-    encoder = TextEncoder(tokenizer_file(name), remembered=2000)
+    encoder, whole = TextEncoder(tokenizer_file(name), remembered=2000), Tokenizer.from_file(tokenizer_file(name))
     for t in some:
-        assert encoder.encode(t) == encoder._whole(t), repr(t)
+        assert encoder.encode(t) == b"".join(x.to_bytes(4, "little") for x in whole.encode(t, add_special_tokens=False).ids), repr(t)
 
 
 def test_best_fit_packing(spark, texts):
