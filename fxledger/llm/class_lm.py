@@ -1,10 +1,12 @@
 """Class-based n-gram language model: words fall into classes, and a text's
 probability is that of its class sequence times that of each word in its class.
 
-Frequent words are put into classes by exchange clustering: each word in turn
-moves to the class that makes the corpus most likely, until few words move.
-All other words join, in one distributed exchange step, the group of classes
-they follow most often. Counts cover all training documents.
+Words are put into classes by exchange clustering. The most frequent ones give
+the start: each in turn moves to the class that makes the corpus most likely,
+and all others are dealt to further classes by their hash. Then come distributed sweeps over the whole vocabulary: from its counts of preceding and
+following classes, every word moves to the class with the largest gain in
+likelihood, for as long as the corpus gets more likely. Counts cover all
+training documents.
 
 Texts are read once and stored as blocks: the distinct words of a block (by
 64-bit hash) and each token's number among them. Later passes work on numbers,
@@ -17,6 +19,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -165,6 +168,133 @@ def _number(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, len(frequent))
 
 
+def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """``blocks`` with ``known``: number, n and class of those of their words that ``words`` has."""
+    def distinct(batches):
+        for b in batches:
+            for name, data in zip(b["block"].to_pylist(), b["words"].to_pylist(), strict=True):
+                found = np.frombuffer(data, "int64")
+                yield {"block": np.full(len(found), name), "number": np.arange(len(found)), "word": found}
+
+    known = map_batches(blocks.select("block", "words"), distinct, "block long, number int, word long").join(words, "word")
+    return blocks.join(known.groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known")), "block", "left")
+
+
+def _known(t: _Block, b: dict, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count and class of each word of a block; 0 and -1 for unknown ones."""
+    n, of = np.zeros(len(t.words), "int64"), np.full(len(t.words), -1)
+    if b["known"][i].is_valid:
+        known = b["known"][i].values
+        at = known.field("number").to_numpy()
+        n[at], of[at] = known.field("n").to_numpy(), known.field("class").to_numpy()
+    return n, of
+
+
+def _neighbours(blocks: DataFrame, words: DataFrame, kinds: int) -> DataFrame:
+    """``words`` with ``cells``: how often each class stands before a word (cell
+    ``kinds``: a text's begin) and after it (from cell ``kinds + 1`` on), as
+    pairs of cell and count from each block."""
+    width = 2 * kinds + 1
+
+    def count(batches):
+        for _, t, b, i in _each(batches):
+            n, of = _known(t, b, i)
+            follows = np.flatnonzero(t.trains & ~t.first)
+            tokens = t.tokens.astype("int64") * width
+            cells = np.concatenate([(tokens + t.before(of, kinds))[t.trains], tokens[follows - 1] + kinds + 1 + of[t.tokens[follows]]])
+            cells, times = np.unique(cells, return_counts=True)
+            word, starts = np.unique(cells // width, return_index=True)
+            data = np.column_stack([cells % width, times]).astype("<i4")
+            ends = (8 * np.append(starts, len(cells))).astype("int32")
+            yield {"word": t.words[word], "n": n[word], "class": of[word],
+                   "cells": pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends), pa.py_buffer(data)])}
+
+    found = map_batches(_with_words(blocks, words), count, "word long, n long, class int, cells binary")
+    return written(found.groupBy("word", "n", "class").agg(F.collect_list("cells").alias("cells")), "lm-neighbours")
+
+
+def _cells(column: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell and count of all cells of a batch of words, by row."""
+    lists = column.to_pylist()
+    row = np.repeat(np.arange(len(lists)), [sum(map(len, x)) // 8 for x in lists])
+    data = np.frombuffer(b"".join(b"".join(x) for x in lists), "<i4").reshape(-1, 2)
+    cells, at = np.unique(row * width + data[:, 0], return_inverse=True)
+    return cells // width, cells % width, np.bincount(at, data[:, 1], len(cells))
+
+
+def _class_pairs(neighbours: DataFrame, kinds: int) -> np.ndarray:
+    """Counts of neighbouring classes, first by second (the last first: a text's
+    begin): those of all words, and those whose second word occurs once."""
+    size = (kinds + 1) * kinds
+
+    def count(batches):
+        total = np.zeros(2 * size)
+        for b in batches:
+            row, cell, times = _cells(b["cells"], 2 * kinds + 1)
+            at, before = cell * kinds + b["class"].to_numpy()[row], cell <= kinds
+            once = before & (b["n"].to_numpy()[row] == 1)
+            total += np.bincount(np.append(at[before], size + at[once]), np.append(times[before], times[once]), 2 * size)
+        yield {"pair": np.flatnonzero(total), "n": total[total > 0]}
+
+    cells = map_batches(neighbours, count, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(2 * size)
+    out[cells["pair"].to_numpy()] = cells["n"].to_numpy()
+    return out.reshape(2, kinds + 1, kinds)
+
+
+def best_classes(own: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the corpus most likely while all other
+    words stay. ``own``: their classes now; ``row``, ``cell``, ``times``: their
+    neighbours' classes, by row; ``pairs``: counts of neighbouring classes."""
+    f = lambda x: x * np.log(np.maximum(x, 1))
+    kinds, words = pairs.shape[1], np.arange(len(own))
+    beside = np.vstack([pairs, pairs[:kinds].T])
+
+    def gain(counts, of, n):  # of adding n to each class's count, once the word has left its own
+        counts[np.arange(len(of)), of] -= n
+        return f(counts + n[:, None]) - f(counts)
+
+    out = np.add.reduceat(gain(beside[cell], own[row], times), np.searchsorted(row, words))
+    for side, sums in ((cell <= kinds, pairs.sum(0)), (cell > kinds, pairs[:kinds].sum(1))):
+        out -= gain(np.tile(sums, (len(own), 1)), own, np.bincount(row[side], times[side], len(own)))
+    out[:, pairs.sum(0) == 0] = -np.inf  # any word gains most alone, so all would run to an empty class
+    best = out.argmax(1)
+    return np.where(out[words, best] > out[words, own] + 1e-9, best, own)
+
+
+def exchange_all(blocks: DataFrame, words: DataFrame, kinds: int, sweeps: int = 4) -> tuple[DataFrame, np.ndarray]:
+    """Move every word of ``words`` (word, n, class) to its best class, in up to
+    ``sweeps`` sweeps; the first that makes the corpus less likely is undone.
+    Words that move at once don't see each other move, and may all run to one
+    class; so each sweep moves one half of them, by their hash, in turn.
+
+    Also returns the counts of neighbouring classes whose second word occurs once.
+    """
+    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    kept, once, most = words, None, -np.inf
+    for sweep in range(sweeps + 1):
+        neighbours = _neighbours(blocks, words, kinds)
+        pairs, rare = _class_pairs(neighbours, kinds)
+        likely = f(pairs) - f(pairs.sum(0)) - f(pairs.sum(1))
+        if likely <= most:
+            break
+        kept, once, most = words, rare, likely
+        if sweep == sweeps:
+            break
+
+        def move(batches, pairs=pairs, half=sweep % 2):
+            for b in batches:
+                own = b["class"].to_numpy()
+                row, cell, times = _cells(b["cells"], 2 * kinds + 1)
+                cuts = np.searchsorted(row, np.arange(0, len(own) + 500, 500))
+                parts = [best_classes(own[500 * k:500 * k + 500], row[a:z] - 500 * k, cell[a:z], times[a:z], pairs)
+                         for k, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                yield {"word": b["word"], "n": b["n"], "class": np.where(b["word"].to_numpy() % 2 == half, np.concatenate(parts), own)}
+
+        words = written(map_batches(neighbours, move, "word long, n long, class int"), "lm-words")
+    return kept, once
+
+
 def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered: int = 1000, block_chars: int = 8_000_000) -> DataFrame:
     """Score every text with a model learnt from the documents not held out.
 
@@ -172,69 +302,41 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
     probability by add-one word counts) and score (log10 probability by the
     class model; perplexity is ``10 ** (-score / n_tokens)``). Tokens are
     words between ASCII white space, A-Z lower-cased, and one end per text, so
-    null and empty texts are one end. ``clustered`` frequent words are clustered
-    one by one into ``classes`` classes, the others into ``groups`` groups.
+    null and empty texts are one end. All words are clustered into ``classes +
+    groups`` classes; at the start, the ``clustered`` most frequent words fill the
+    first ``classes`` and the others the rest.
     Repeated rows count and score as often as they occur; without training
     texts every word is unknown; an empty table gives no rows.
     """
     blocks = written(_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), block_chars), "lm-blocks")
 
-    # The most frequent words; counts under 5 in a block don't matter to that choice.
+    # Every word's count, and the start of the classes.
     def often(batches):
         for _, t, *_ in _each(batches):
             n = np.bincount(t.tokens[t.trains], minlength=len(t.words))
-            some = n >= 5 if len(n) > clustered else n > 0
-            yield {"word": t.words[some], "n": n[some]}
-
-    top = map_batches(blocks, often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(clustered)
-    frequent = np.sort(top.toArrow()["word"].to_numpy())
-    pairs = _frequent_pairs(blocks, frequent)
-    fine, coarse = exchange(pairs, classes), exchange(pairs, groups)
-
-    # Every word's count, and how often it follows each group of classes.
-    columns = [f"g{i}" for i in range(groups)]
-
-    def follows(batches):
-        for _, t, *_ in _each(batches):
-            number = _number(frequent, t.words)
-            group = np.append(coarse, coarse[-1])[t.before(number, len(frequent))]
-            seen = t.tokens[t.trains].astype("int64")
-            n = np.bincount(seen * groups + group[t.trains], minlength=len(t.words) * groups).reshape(-1, groups)
-            known = n.any(1)
-            yield {"word": t.words[known]} | {c: n[known, i] for i, c in enumerate(columns)}
-
-    summed = map_batches(blocks, follows, "word long, " + ", ".join(f"{c} int" for c in columns)).groupBy("word").agg(*(F.sum(c).alias(c) for c in columns))
-    most = F.greatest(*columns)
-    group = F.coalesce(*(F.when(F.col(c) == most, i) for i, c in enumerate(columns)))
-    words = written(summed.select("word", sum(F.col(c) for c in columns).alias("n"), group.cast("int").alias("group")), "lm-words")
+            yield {"word": t.words[n > 0], "n": n[n > 0]}
 
+    counted = written(map_batches(blocks, often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
+    frequent = np.sort(counted.orderBy(F.desc("n"), "word").limit(clustered).toArrow()["word"].to_numpy())
+    fine = exchange(_frequent_pairs(blocks, frequent), classes)
     own_class = {int(w): int(c) for w, c in zip(frequent, fine, strict=False)}
     listed = docs.sparkSession.createDataFrame(list(own_class.items()), "word long, own int")
-    words = words.join(F.broadcast(listed), "word", "left").select("word", "n", F.coalesce("own", F.col("group") + classes).alias("class"))
+    dealt = (F.pmod(F.shiftright("word", 8), F.lit(groups)) + classes).cast("int")
+    words = counted.join(F.broadcast(listed), "word", "left").select("word", "n", F.coalesce("own", dealt).alias("class"))
+    kinds = classes + groups
+    words, once = exchange_all(blocks, words, kinds)
     totals = {r["class"]: (r["n"], r["v"]) for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
 
-    # What each block needs to know of its words.
-    def distinct(batches):
-        for name, t, *_ in _each(batches):
-            yield {"block": np.full(len(t.words), name), "number": np.arange(len(t.words)), "word": t.words}
-
-    known = map_batches(blocks, distinct, "block long, number int, word long").join(words, "word")
-    lexicon = known.groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known"))
-    kinds = classes + groups
-    group_of = np.concatenate([np.bincount(fine * groups + coarse, pairs.sum(0), classes * groups).reshape(classes, groups).argmax(1), np.arange(groups), [0]])
+    class_of_new = once.argmax(1)  # after each class, and at a text's begin
     n_all, v_all = (sum(t[i] for t in totals.values()) for i in (0, 1))
     room = np.array([sum(totals.get(c, (0, 0))) + 1 for c in range(kinds)], float)
 
     def sums(batches):
         for _, t, b, i in _each(batches):
-            n, of = np.zeros(len(t.words), "int64"), np.full(len(t.words), -1)
-            if b["known"][i].is_valid:
-                known = b["known"][i].values
-                at = known.field("number").to_numpy()
-                n[at], of[at] = known.field("n").to_numpy(), known.field("class").to_numpy()
+            n, of = _known(t, b, i)
             before, now = t.before(of, kinds), of[t.tokens]
-            new = now < 0  # an unknown word is taken to belong to its predecessor's group
-            now = np.where(new, classes + group_of[before], now)
+            new = now < 0  # an unknown word is taken to be of the class that words seen once most often have there
+            now = np.where(new, class_of_new[before], now)
             before = np.where(before < 0, kinds + 1, before)
             c = n[t.tokens]
             starts = t.ends - t.sizes
@@ -250,7 +352,7 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
                    "times": [x.astype("int32").tobytes() for x in np.split(times, cuts)]}
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double"
-    texts = written(map_batches(blocks.join(lexicon, "block", "left"), sums, f"{schema}, steps binary, times binary"), "lm-texts")
+    texts = written(map_batches(_with_words(blocks, words), sums, f"{schema}, steps binary, times binary"), "lm-texts")
 
     def transitions(batches):
         total = np.zeros((kinds + 2) * kinds)

@@ -36,6 +36,16 @@ def test_exchange_finds_the_classes():
     assert len({(a, b) for a, b in zip(of.tolist(), found.tolist(), strict=True)}) == 3
 
 
+def test_words_beyond_the_most_frequent_are_clustered(spark):
+    """Made-up texts on one of two subjects, each with a few frequent words and many rare ones."""
+    r = random.Random(7)
+    word = lambda s: f"{s}{r.randrange(5)}" if r.random() < 0.3 else f"{s}{r.randrange(5, 150)}"
+    texts = [" ".join(word("xy"[i % 2]) for _ in range(40)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    held = class_lm.score_texts(docs, classes=4, groups=2, clustered=10, block_chars=20_000).where("held_out").collect()
+    assert sum(x["score"] for x in held) > 0.9 * sum(x["base_score"] for x in held)
+
+
 def test_empty_corpus(spark):
     assert class_lm.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
