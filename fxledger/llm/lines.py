@@ -83,7 +83,7 @@ def shared_lines(docs: DataFrame, least_chars: int, least_docs: int) -> DataFram
 
     found = written(map_batches(docs, hashes, "doc_id long, keys array<long>"), "line-keys")
     lines = found.select("doc_id", F.explode("keys").alias("key"))
-    counts = lines.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= least_docs)
+    counts = lines.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= least_docs)
     counts = written(counts, "line-counts")
     keys, rows = counts.agg(F.count("*"), F.sum("n")).first()
     if not keys:

@@ -222,6 +222,13 @@ def test_shared_lines(spark, texts):
         assert (r["text"] or "", r["n_lines"], r["n_dropped"], r["copies"]) == ("\n".join(kept), len(all_), len(all_) - len(kept), 7)
 
 
+def test_repeated_rows_share_lines_as_one_document(spark):
+    line = "a line that is long enough to count"
+    for ids, dropped in (([1, 1, 2], [0, 0, 0]), ([1, 1, 2, 3], [1, 1, 1, 0])):
+        rows = lines.dedupe_lines(frame(spark, [line] * len(ids), ids)).orderBy("doc_id").collect()
+        assert [r["n_dropped"] for r in rows] == dropped
+
+
 def test_sharding(spark, texts):
     docs = frame(spark, texts)
     rows = sharding.shard_documents(docs, shards=4).collect()
