@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm import class_lm, decontamination, lines, neighbours, packing, quality, repeats, sharding, simhash, token_store
+from fxledger.llm import centroids, class_lm, copies, decontamination, lines, neighbours, packing, quality, repeats, sharding, simhash, token_store
 from fxledger.llm.tables import read_table
 from fxledger.llm.tokens import tokenizer_file
 from fxledger.session import run_dir
@@ -69,3 +69,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document and whether it is worth keeping."""
     docs = read_table(spark, folder, "documents")
     return quality.score_quality(docs, read_table(spark, folder, "labels")).select("doc_id", "quality_score", "keep")
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with an equal text, for every document."""
+    return copies.find_copies(read_table(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector after ten rounds over eight centroids."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
