@@ -8,9 +8,11 @@ country is combined map-side before any shuffle.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxledger import params
 from fxledger.functions import as_of_literal
@@ -75,13 +77,13 @@ def revenue_metrics(window: DataFrame) -> DataFrame:
         metric.alias("metric"), F.col("country"), F.col("original_currency").alias("currency"),
         F.col("hour"), F.col("revenue"),
         F.when(F.col("gid").isin(7, 6), F.col("n")).cast("bigint").alias("transactions"))
-    spark = window.sparkSession
-    zero_total = spark.range(1).select(
+    # Without facts there is no total yet: a zero is added to it in any case.
+    nothing = window.sparkSession.range(1).select(
         F.lit("total").alias("metric"), F.lit(None).cast("string").alias("country"),
         F.lit(None).cast("string").alias("currency"), F.lit(None).cast("timestamp").alias("hour"),
         zero().alias("revenue"), F.lit(0).cast("bigint").alias("transactions"))
-    has_total = long.where(F.col("metric") == "total").select("metric")
-    return long.unionByName(zero_total.join(has_total, "metric", "left_anti"))
+    return long.unionByName(nothing).groupBy("metric", "country", "currency", "hour").agg(
+        revenue_sum("revenue").alias("revenue"), F.sum("transactions").alias("transactions"))
 
 
 def revenue_kpis(window: DataFrame) -> DataFrame:
@@ -186,37 +188,63 @@ def hourly_rollup(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF,
     return rollup_of(since, as_of)
 
 
+#: Sums of facts per hour, country and currency, from which rollups and histories follow.
+SUMS = T.StructType([
+    T.StructField("hour_timestamp", T.TimestampType()), T.StructField("country", T.StringType()),
+    T.StructField("currency", T.StringType()), T.StructField("usd", MONEY_TOTAL), T.StructField("converted", T.LongType()),
+    T.StructField("facts", T.LongType()), T.StructField("rate_sum", T.DecimalType(38, 6)), T.StructField("rates", T.LongType())])
+
+
+def hourly_sums(facts: DataFrame, sign: int = 1) -> DataFrame:
+    """Facts added up per hour, country and currency; ``sign=-1`` takes them off.
+    ``converted`` and ``rates`` count the facts with an amount and with a rate."""
+    return facts.groupBy(
+        F.date_trunc("hour", "transaction_date").alias("hour_timestamp"), "country", F.col("original_currency").alias("currency"),
+    ).agg(*(_typed(F.coalesce(c, F.lit(0)) * sign, name) for c, name in (
+        (F.sum("usd_amount"), "usd"), (F.count("usd_amount"), "converted"), (F.count(F.lit(1)), "facts"),
+        (F.sum("fx_rate"), "rate_sum"), (F.count("fx_rate"), "rates"))))
+
+
+def added_sums(*sums: DataFrame) -> DataFrame:
+    """Several tables of sums as one."""
+    names = SUMS.fieldNames()
+    rows = reduce(DataFrame.unionByName, [s.select(*names) for s in sums])
+    return rows.groupBy(*names[:3]).agg(*(_typed(F.sum(c), c) for c in names[3:]))
+
+
+def _typed(value: Column, name: str) -> Column:
+    return value.cast(SUMS[name].dataType).alias(name)
+
+
 def rollup_of(facts: DataFrame, created_at: datetime | Column) -> DataFrame:
+    return rollup_of_sums(hourly_sums(facts), created_at)
+
+
+def rollup_of_sums(sums: DataFrame, created_at: datetime | Column) -> DataFrame:
     created = created_at if isinstance(created_at, Column) else as_of_literal(created_at)
-    grouped = facts.groupBy(
-        F.date_trunc("hour", "transaction_date").alias("hour_timestamp"), F.col("country"),
-        F.col("original_currency").alias("currency"),
-    ).agg(F.sum("usd_amount").cast(MONEY_TOTAL).alias("total_usd"),
-          F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
-          F.sum("fx_rate").alias("_rate_sum"), F.count("fx_rate").alias("_rate_n"))
-    mean = F.round(F.try_divide(F.col("_rate_sum"), F.col("_rate_n").cast("decimal(20,0)")), 6)
-    return grouped.select("hour_timestamp", "country", "currency", "total_usd", "transaction_count",
-                          mean.cast(RATE).alias("avg_fx_rate"), created.alias("created_at"))
+    mean = F.round(F.try_divide(F.col("rate_sum"), F.col("rates").cast("decimal(20,0)")), 6)
+    return sums.select("hour_timestamp", "country", "currency", F.when(F.col("converted") > 0, F.col("usd")).alias("total_usd"),
+                       F.col("facts").alias("transaction_count"), mean.cast(RATE).alias("avg_fx_rate"), created.alias("created_at"))
 
 
 def metrics_history(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, hours: int = 24,
                     keep: int = 100) -> DataFrame:
-    """Trailing-``hours`` revenue and count at each whole hour s <= as_of.
+    """Trailing-``hours`` revenue and count at each whole hour s <= as_of."""
+    return history_of_sums(hourly_sums(facts), as_of, hours, keep)
+
 
-    Facts are first summed per clock hour; each hour then counts toward the
+def history_of_sums(sums: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, hours: int = 24, keep: int = 100) -> DataFrame:
+    """``metrics_history`` from hourly sums: each hour counts toward the
     ``hours`` instants after it. Instants whose window is empty don't appear;
     the latest ``keep`` are returned, newest first.
     """
     end = as_of_literal(as_of.replace(minute=0, second=0, microsecond=0))
-    per_hour = (facts.where(F.col("transaction_date") < end)
-                .groupBy(F.date_trunc("hour", "transaction_date").alias("bucket"))
-                .agg(F.sum("usd_amount").alias("rev"), F.count(F.lit(1)).alias("n")))
+    per_hour = sums.where(F.col("hour_timestamp") < end).groupBy("hour_timestamp").agg(F.sum("usd").alias("rev"), F.sum("facts").alias("n"))
     after = F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("_h")
     sampled = (per_hour.select("*", after)
-               .select((F.col("bucket") + F.make_dt_interval(hours=F.col("_h"))).alias("sampled_at"), "rev", "n")
+               .select((F.col("hour_timestamp") + F.make_dt_interval(hours=F.col("_h"))).alias("sampled_at"), "rev", "n")
                .where(F.col("sampled_at") <= end).groupBy("sampled_at")
-               .agg(F.coalesce(F.sum("rev"), zero()).cast(MONEY_TOTAL).alias("revenue"),
-                    F.sum("n").cast("bigint").alias("transactions")))
+               .agg(revenue_sum("rev").alias("revenue"), F.sum("n").cast("bigint").alias("transactions")))
     return sampled.orderBy(F.desc("sampled_at")).limit(keep)
 
 

@@ -19,7 +19,8 @@ from fxledger.functions import as_of_literal
 from fxledger.operators import cleaning, conversion, metrics, rates, validation
 from fxledger.operators.facts import judged_first_versions, quarantine_rows, revenue_facts
 from fxledger.plans import batch, history, repairs
-from fxledger.plans.store import fact_table, rollup_table
+from fxledger.plans.ledger import fact_table
+from fxledger.plans.store import rollup_table
 from fxledger.schemas import MONEY_TOTAL, RATE
 from fxledger.session import prepare, run_dir
 from fxledger.sources import scans, sinks
@@ -446,7 +447,8 @@ def run_top_users(spark: SparkSession, folder: str, hours: int = 24, k: int = 10
 
 def run_metrics_history(spark: SparkSession, folder: str, hours: int = 24, as_of: datetime = AS_OF) -> DataFrame:
     """Trailing revenue and count sampled at each whole hour (latest 100)."""
-    return metrics.metrics_history(_tables(spark, folder).facts(), as_of, hours)
+    _, store = _store_copy(spark, _tables(spark, folder), "history", summed=True)
+    return metrics.history_of_sums(store.hourly_sums(), as_of, hours)
 
 
 def run_revenue_by_category(spark: SparkSession, folder: str, hours: int = 24, as_of: datetime = AS_OF) -> DataFrame:
@@ -514,10 +516,10 @@ def run_dashboard_refresh(spark: SparkSession, folder: str, hours: int = 24,
 
 
 # -------------------------------------------------------------- table jobs
-def _store_copy(spark: SparkSession, t: Tables, name: str):
+def _store_copy(spark: SparkSession, t: Tables, name: str, summed: bool = False):
     """A fresh run folder holding a copy of the fact store, partitioned by date."""
     base = run_dir(spark, name)
-    return base, fact_table(spark, f"{base}/facts").create(t.facts())
+    return base, fact_table(spark, f"{base}/facts", summed=summed).create(t.facts())
 
 
 def run_upsert_revenue(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,13 +85,8 @@ class PartitionedTable:
             self.create(self.spark.createDataFrame([], self.schema))
         return self
 
-    def upsert(self, new: DataFrame, version_col: str | None = None) -> None:
-        """Replace rows whose key occurs in ``new`` and add the others.
-
-        With ``version_col`` a stored row survives when its version is larger
-        than the new row's (rows without a version always lose), so
-        replaying older input never undoes newer facts.
-        """
+    def upsert(self, new: DataFrame) -> None:
+        """Replace rows whose key occurs in ``new`` and add the others."""
         # The new rows are used several times (keys, dates, merge): compute
         # them once for this upsert.
         with Reused() as reused:
@@ -113,16 +108,8 @@ class PartitionedTable:
             if not dates:
                 return
             before = stored.where(F.col(part).isin(dates))
-            if version_col is None:
-                after = before.join(keys, self.key, "left_anti").unionByName(incoming)
-            else:
-                both = before.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
-                w = Window.partitionBy(*self.key).orderBy(
-                    F.col(version_col).desc_nulls_last(), F.col("_new").desc())
-                after = (both.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-                         .drop("_r", "_new"))
-            # A new row may lose to a stored version, so its date may end up empty.
-            self._replace(after, dates, new_dates if version_col is None else set())
+            after = before.join(keys, self.key, "left_anti").unionByName(incoming)
+            self._replace(after, dates, new_dates)
 
     def replace_partitions(self, rows: DataFrame, dates: Sequence) -> None:
         """Make the partitions ``dates`` hold exactly ``rows`` (others untouched)."""
@@ -150,75 +137,6 @@ class PartitionedTable:
             empty.write.mode("overwrite").parquet(f"{self.path}/{part}={text}")
 
 
-class Changes:
-    """Small batches of changes to a table, merged into it now and then.
-
-    Adding a batch writes its rows and nothing else. After every
-    ``merge_every`` batches the changes since the last merge are upserted
-    together. Of several versions of a key the largest always wins, so a batch
-    added again, or a merge done again after a failure, changes nothing.
-    Folders of merged periods are not read any more and may be deleted.
-    """
-
-    merge_every = 20
-
-    def __init__(self, table: PartitionedTable, path: str, version_col: str):
-        self.table, self.path, self.version_col = table, path, version_col
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        period = batch_id // self.merge_every
-        (rows.select(*self.table.schema.fieldNames()).write.mode("overwrite")
-         .parquet(f"{self.path}/period={period}/batch={batch_id}"))
-        if (batch_id + 1) % self.merge_every == 0:
-            self.merge()
-
-    def _pending(self) -> DataFrame | None:
-        """Changes of the last period; all earlier ones have been merged."""
-        schema = T.StructType([*self.table.schema, T.StructField("period", T.LongType()), T.StructField("batch", T.LongType())])
-        try:
-            rows = self.table.spark.read.schema(schema).parquet(self.path)
-            last = rows.agg(F.max("period")).first()[0]
-        except AnalysisException:
-            return None
-        return rows.where(F.col("period") == F.lit(last)).drop("period", "batch")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        newest = Window.partitionBy(*self.table.key).orderBy(F.col(self.version_col).desc_nulls_last())
-        return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r")
-
-    def merge(self) -> None:
-        """Upsert the changes that are not in the table yet."""
-        pending = self._pending()
-        if pending is not None:
-            self.table.upsert(self._latest(pending), self.version_col)
-
-    def read(self) -> DataFrame:
-        """The table as it is with all changes added so far."""
-        pending = self._pending()
-        if not self.table.exists():
-            return self._latest(pending)
-        return self.table.read() if pending is None else self._latest(self.table.read().unionByName(pending))
-
-
-def _hour_label(t: Column) -> Column:
-    return F.date_format(t, "yyyy-MM-dd-HH")
-
-
-def fact_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               granularity: str = "day") -> PartitionedTable:
-    """Revenue facts keyed by transaction id, partitioned by transaction date.
-
-    ``granularity="hour"`` partitions by transaction hour instead
-    (``txn_hour`` = ``yyyy-MM-dd-HH``), so an hourly batch on a very large
-    table rewrites hours rather than whole days."""
-    from fxledger.schemas import FACTS
-    if granularity == "hour":
-        return PartitionedTable(spark, path, schema or FACTS, ["transaction_id"], "txn_hour",
-                                _hour_label(F.col("transaction_date")), T.StringType(), _hour_label)
-    return PartitionedTable(spark, path, schema or FACTS, ["transaction_id"], "txn_date",
-                            F.to_date("transaction_date"))
-
-
 def rollup_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Hourly rollup keyed by (hour, country, currency), partitioned by date."""
     from fxledger.schemas import ROLLUP

@@ -20,10 +20,11 @@ def decode_fx_messages(messages: DataFrame) -> DataFrame:
     Spark's decimal text of the same value (``1E5`` reads ``100000.0``). A key
     that is repeated keeps its last value.
     """
-    # As the only element of an array, the object can't be followed by other text.
-    alone = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{PAYLOAD_TYPE}>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    decoded = messages.withColumn("payload", F.when(F.size(alone) == 1, alone[0]))
+    # The parser ignores what follows a value. In an array between the text and
+    # its checksum, the checksum only comes second if the text is one value.
+    strict, check = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}, F.md5("value")
+    closed = F.from_json(F.concat(F.lit("["), "value", F.lit(',"'), check, F.lit('"]')), "array<string>", strict)
+    decoded = messages.withColumn("payload", F.when((F.size(closed) == 2) & (closed[1] == check), F.from_json("value", PAYLOAD_TYPE, strict)))
     payload, keys = F.col("payload"), F.array_distinct(F.map_keys("payload"))
     last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(payload), lambda e: e["key"] == k), -1)["value"])
     return decoded.withColumn("payload", F.when(F.size(keys) < F.size(payload), F.map_from_arrays(keys, last)).otherwise(payload))

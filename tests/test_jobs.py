@@ -201,7 +201,7 @@ def test_revenue_by_country_24h(spark, small, feed):
 
 
 def test_rerun_changes_nothing(spark, small):
-    from fxledger.plans.store import fact_table
+    from fxledger.plans.ledger import fact_table
     from fxledger.session import run_dir
     t = runs._tables(spark, small)
     table = fact_table(spark, f"{run_dir(spark, 'rerun')}/facts").create(t.facts())
@@ -218,7 +218,7 @@ def test_rerun_changes_nothing(spark, small):
 def test_moved_key_leaves_no_copy(spark, tmp_path, granularity):
     """A correction that moves a date's only key empties that date's partition."""
     from fxledger import schemas
-    from fxledger.plans.store import fact_table
+    from fxledger.plans.ledger import fact_table
     def day(d):
         return dt.datetime(2025, 3, d, 12, tzinfo=dt.timezone.utc)
 
@@ -267,7 +267,7 @@ def made_up_raw(spark, rows):
 
 def test_all_invalid_hour_fails_and_writes_nothing(spark, small, tmp_path):
     from fxledger.plans import batch
-    from fxledger.plans.store import fact_table
+    from fxledger.plans.ledger import fact_table
     t = runs._tables(spark, small)
     table = fact_table(spark, str(tmp_path / "facts")).create(t.facts())
     before = got_rows(table.read())
@@ -294,7 +294,7 @@ def test_all_invalid_hour_fails_and_writes_nothing(spark, small, tmp_path):
 
 def test_ingest_resumes_after_last_committed_day(spark, small, tmp_path):
     from fxledger.plans import batch
-    from fxledger.plans.store import fact_table
+    from fxledger.plans.ledger import fact_table
     t = runs._tables(spark, small)
     table = fact_table(spark, str(tmp_path / "facts")).create(t.facts())
     log = batch.CommitLog(spark, str(tmp_path / "commits"))

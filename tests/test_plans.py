@@ -54,7 +54,7 @@ def test_first_version_limits_before_the_shuffle(spark, small):
 def test_partitioned_window_prunes_dates(spark, small, tmp_path):
     import datetime as dt
 
-    from fxledger.plans.store import fact_table
+    from fxledger.plans.ledger import fact_table
     table = fact_table(spark, str(tmp_path / "facts")).create(runs._tables(spark, small).facts())
     since = dt.datetime(2025, 3, 30, tzinfo=dt.timezone.utc)
     df = table.read_since("transaction_date", since)

@@ -9,7 +9,7 @@ import pytest
 import plain_rules as plain
 from fxledger import params
 from fxledger.plans import batch, repairs, runs
-from fxledger.plans.store import fact_table
+from fxledger.plans.ledger import fact_table
 
 FACTS = params.FACT_COLUMNS
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxledger import schemas
 from fxledger.operators import metrics, rates
 from fxledger.plans import batch, history, runs
-from fxledger.plans.store import fact_table
+from fxledger.plans.ledger import fact_table
 from fxledger.sources import sinks
 from fxledger.sources.fx import decode_fx_messages, read_fx_topic
 
@@ -47,9 +47,9 @@ def messages(spark, values):
 
 
 def test_only_strict_json_objects_are_decoded(spark):
-    values = ["{'EUR': 1}", '{"EUR": NaN}', '{"EUR": 1} tail', '{"EUR": 1},{"EUR": 2}', "[1]", "1", "null", "", None, '{"EUR":1,"JPY":3,"EUR":2}', '{" a ":"x"}', "{}"]
+    values = ["{'EUR': 1}", '{"EUR": NaN}', '{"EUR": 1} tail', '{"EUR": 1},{"EUR": 2}', "[1]", "1", "null", "", None, '{"EUR":1}] trailing', '{"EUR":1},2]', '{"EUR":1', '{"EUR":1}}', '"x"', '{"EUR":1,}', '{"EUR":01}', '{"EUR":1,"JPY":3,"EUR":2}', '{" a ":"x"}', "{}"]
     got = [r["payload"] for r in decode_fx_messages(messages(spark, values)).orderBy("msg_offset").collect()]
-    assert got == [None] * 9 + [{"EUR": "2", "JPY": "3"}, {" a ": "x"}, {}]
+    assert got == [None] * 16 + [{"EUR": "2", "JPY": "3"}, {" a ": "x"}, {}]
     repeated = messages(spark, ['{"EUR":1,"EUR":2,"timestamp":"2025-03-01 00:00:00"}'])
     assert [float(r["rate"]) for r in rates.unpivot_fx(repeated).collect()] == [2.0]
 
