@@ -126,6 +126,11 @@ class LedgerTable(PartitionedTable):
         rows = self._merged(version)
         return self._overlaid(rows, self._pending(version)) if version.changes else rows
 
+    def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
+        """Rows of the partitions with these values, as text; no other is opened."""
+        version = self.version() or Version()
+        return self._merged(version, self._named(version, values)).select(*self.schema.fieldNames())
+
     def current(self, keys: DataFrame) -> DataFrame:
         """The table's rows that have one of ``keys``, from partitions that may hold them."""
         version = self.version() or Version()

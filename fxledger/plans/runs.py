@@ -25,6 +25,7 @@ from fxledger.schemas import MONEY_TOTAL, RATE
 from fxledger.session import prepare, run_dir
 from fxledger.sources import scans, sinks
 from fxledger.sources.fx import decode_fx_messages, filter_fx_messages
+from fxledger.sources.landing import LandedFeed
 from fxledger.sources.tables import Tables
 
 AS_OF = params.DEFAULT_AS_OF
@@ -184,17 +185,22 @@ def run_top_country_currency(spark: SparkSession, folder: str, as_of: datetime =
         .orderBy(F.desc("transactions"), "country", "currency").limit(k))
 
 
+def _landed(spark: SparkSession, t: Tables, base: str) -> LandedFeed:
+    """The raw feed, landed by arrival day in the run folder ``base``."""
+    return LandedFeed(spark, f"{base}/landed", "day").land(t.transactions())
+
+
 def run_scan_time_range(spark: SparkSession, folder: str,
                         start: datetime = datetime(2025, 3, 30, tzinfo=AS_OF.tzinfo),
                         end: datetime = AS_OF) -> DataFrame:
     """Raw rows whose parsed event time lies in ``[start, end)``."""
-    return scans.scan_time_range(_tables(spark, folder).transactions(), start, end)
+    return scans.scan_time_range(_landed(spark, _tables(spark, folder), run_dir(spark, "scan")), start, end)
 
 
 def run_scan_hour(spark: SparkSession, folder: str, hour: datetime | None = None,
                   as_of: datetime = AS_OF) -> DataFrame:
     """Raw rows of one clock hour (default: the last complete hour)."""
-    return scans.scan_hour(_tables(spark, folder).transactions(), hour, as_of)
+    return scans.scan_hour(_landed(spark, _tables(spark, folder), run_dir(spark, "scan")), hour, as_of)
 
 
 # -------------------------------------------------------------- conversion
@@ -536,7 +542,7 @@ def run_process_hour(spark: SparkSession, folder: str, hour: datetime | None = N
     t = _tables(spark, folder)
     base, store = _store_copy(spark, t, "process-hour")
     q = batch.Quarantine(spark, f"{base}/quarantine")
-    batch.process_hour(t.transactions(), t.rate_book(), store, hour, as_of, q)
+    batch.process_hour(_landed(spark, t, base), t.rate_book(), store, hour, as_of, q)
     return store.read()
 
 
@@ -545,7 +551,7 @@ def run_backfill_hours(spark: SparkSession, folder: str, hours: int = 24, as_of:
     t = _tables(spark, folder)
     base, store = _store_copy(spark, t, "backfill")
     q = batch.Quarantine(spark, f"{base}/quarantine")
-    batch.backfill_hours(t.transactions(), t.rate_book(), store, as_of, hours, q)
+    batch.backfill_hours(_landed(spark, t, base), t.rate_book(), store, as_of, hours, q)
     return store.read()
 
 
@@ -555,7 +561,7 @@ def run_reconcile_late(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     t = _tables(spark, folder)
     base, store = _store_copy(spark, t, "reconcile")
     q = batch.Quarantine(spark, f"{base}/quarantine")
-    batch.reconcile_late(t.transactions(), t.rate_book(), store, as_of, lookback, q)
+    batch.reconcile_late(_landed(spark, t, base), t.rate_book(), store, as_of, lookback, q)
     return store.read()
 
 
