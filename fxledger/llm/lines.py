@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fxledger.llm.tables import map_batches, written
 
+#: Line hashes that one group looks up.
+PROBES = 1_000_000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -89,11 +91,11 @@ def shared_lines(docs: DataFrame, least_chars: int, least_docs: int) -> DataFram
     if not keys:
         return lines.select("doc_id", F.array("key").alias("drop")).limit(0)
 
-    # A shard holds 200,000 keys; one whose keys are met very often is copied
-    # to as many groups as it takes for each to be probed about a million times.
+    # A shard holds 200,000 keys. It is copied to as many groups as it takes for
+    # each to be probed about ``PROBES`` times, whether by shared or by other lines.
     shards = keys // 200_000 + 1
     shard = F.pmod(F.xxhash64("key"), F.lit(shards))
-    probes = counts.groupBy(shard.alias("shard")).agg(F.expr("int(sum(n) div 1000000 + 1)").alias("copies"))
+    probes = written(lines.groupBy(shard.alias("shard")).agg((F.count("*") / PROBES + 1).cast("int").alias("copies")), "line-probes")
 
     def index(key, rows):
         import pandas as pd
@@ -101,12 +103,12 @@ def shared_lines(docs: DataFrame, least_chars: int, least_docs: int) -> DataFram
         table = PerfectHash.build(all_)
         order = np.argsort(table.slots(all_))
         fingerprints, n, keeper = (rows[c].to_numpy("int64")[order].tobytes() for c in ("key", "n", "keeper"))
-        return pd.DataFrame({"shard": [key[0]], "levels": [table.to_bytes()], "fingerprints": [fingerprints], "n": [n], "keepers": [keeper],
-                             "copies": [int(rows["n"].sum() // 1_000_000 + 1)]})
+        return pd.DataFrame({"shard": [key[0]], "levels": [table.to_bytes()], "fingerprints": [fingerprints], "n": [n], "keepers": [keeper]})
 
     tables = counts.withColumn("shard", shard).groupBy("shard").applyInPandas(
-        index, "shard long, levels array<binary>, fingerprints binary, n binary, keepers binary, copies int")
-    copied = tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        index, "shard long, levels array<binary>, fingerprints binary, n binary, keepers binary")
+    times = F.broadcast(probes.select("shard", F.col("copies").alias("times")))
+    copied = tables.join(times, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
 
     def probe(group, lines, tables):
         import pandas as pd
@@ -137,13 +139,16 @@ def dedupe_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     drops = shared_lines(texts.where("doc_id is not null and text is not null"), least_chars, least_docs)
-    given = docs.drop("n_lines", "n_dropped", "drop")
-    joined = given.join(drops.withColumnRenamed("doc_id", "dropping_doc"), F.col("doc_id").cast("long") == F.col("dropping_doc"), "left").drop("dropping_doc")
+    given, dropping = docs.drop("n_lines", "n_dropped"), "dropping"
+    while dropping in docs.columns:
+        dropping += "_"
+    drops = drops.select(F.col("doc_id").alias(f"{dropping}_doc"), F.col("drop").alias(dropping))
+    joined = given.join(drops, F.col("doc_id").cast("long") == F.col(f"{dropping}_doc"), "left").drop(f"{dropping}_doc")
 
     def cut(batches):
         for b in batches:
             texts, lines, dropped = b["text"].to_pylist(), [], []
-            for i, drop in enumerate(b["drop"].to_pylist()):
+            for i, drop in enumerate(b[dropping].to_pylist()):
                 if not drop:
                     lines.append((texts[i] or "").count("\n") + 1)
                     dropped.append(0)

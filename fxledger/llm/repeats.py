@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.tables import map_batches, written
+from fxledger.llm.tables import join_counted, map_batches, written
 
 GRAM = 32
 _END = 255  # never occurs in UTF-8
@@ -150,7 +150,7 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray, times: np.ndarray,
 
 
 def find_repeats(docs: DataFrame, width: int = 200, block_bytes: int = 1 << 20, most: int = 8 << 20) -> DataFrame:
-    """(doc_id, starts): starts of all windows of ``width`` bytes that also
+    """(doc_id, starts) of ``docs``, whose doc_ids are unique: starts of all windows of ``width`` bytes that also
     start elsewhere, as runs of (first, number).
 
     Contexts that share a minimiser are sorted in one block; where they exceed
@@ -171,8 +171,9 @@ def find_repeats(docs: DataFrame, width: int = 200, block_bytes: int = 1 << 20,
             yield {k: v if k == "context" else np.concatenate(v) for k, v in out.items()}
 
     runs = map_batches(docs, cut, "key long, context long, doc_id long, start int, n int")
-    shared = runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
-    runs = written(runs.join(shared, "key"), "shared-runs")
+    shared = written(runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "shared-keys")
+    total = shared.agg(F.sum("times")).first()[0] or 0
+    runs = written(join_counted(runs, shared, ["key"], total).drop("times"), "shared-runs")
     distinct = runs.groupBy("key", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "n")).alias("at"))
     places = distinct.groupBy("at.doc_id").agg(F.collect_list(F.struct("key", "context", "times", "at.start", "at.n")).alias("places"))
 
@@ -229,20 +230,20 @@ def find_repeats(docs: DataFrame, width: int = 200, block_bytes: int = 1 << 20,
 
     large = map_batches(found.where("hits is null").drop("hits"), windows, "key long, context long, times long, nth int, window binary")
     again = large.groupBy("window").agg(F.sum("times").alias("all")).where("`all` > 1")
-    single = large.join(again, "window").select("key", "context", "nth", F.lit(1).alias("number"))
+    single = large.join(again, "window").select("key", "context", "times", "nth", F.lit(1).alias("number"))
 
     def spans(batches):
         for b in batches:
-            out: dict[str, list] = {c: [] for c in ("key", "context", "nth", "number")}
-            for key, context, n, hits in zip(*(b[c].to_pylist() for c in ("key", "context", "n", "hits")), strict=True):
+            out: dict[str, list] = {c: [] for c in ("key", "context", "times", "nth", "number")}
+            for key, context, times, n, hits in zip(*(b[c].to_pylist() for c in ("key", "context", "times", "n", "hits")), strict=True):
                 flags = np.unpackbits(np.frombuffer(hits, "uint8"), count=n)
                 for first, after in np.flatnonzero(np.diff(flags, prepend=0, append=0)).reshape(-1, 2).tolist():
-                    for c, v in zip(out, (key, context, first, after - first), strict=True):
+                    for c, v in zip(out, (key, context, times, first, after - first), strict=True):
                         out[c].append(v)
             yield out
 
-    hits = map_batches(found.where("hits is not null").drop("bytes"), spans, "key long, context long, nth int, number int").union(single)
-    return runs.join(hits, ["key", "context"]).groupBy("doc_id").agg(
+    hits = map_batches(found.where("hits is not null").drop("bytes"), spans, "key long, context long, times long, nth int, number int").unionByName(single)
+    return join_counted(runs, written(hits, "repeated-spans"), ["key", "context"], total).groupBy("doc_id").agg(
         F.collect_list(F.struct((F.col("start") + F.col("nth")).alias("first"), "number")).alias("starts"))
 
 
@@ -257,11 +258,14 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     Texts are judged as UTF-8 bytes, as given: every byte inside a string of
     ``width`` bytes that also starts elsewhere goes, in all places. Returns
     doc_id, n_bytes, n_removed, n_spans (removed runs) and kept (binary, as a
-    cut may part a character). Null and empty texts hold no bytes; the doc_id
-    has to be unique; other columns are ignored; an empty table gives no rows.
+    cut may part a character). Null and empty texts hold no bytes. Each row is a
+    text of its own, also without doc_id or with one that others have. Other
+    columns are ignored; an empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    starts = find_repeats(docs.where(F.octet_length("text") >= width), width)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text")), "numbered-texts")
+    long = docs.where(F.octet_length("text") >= width).select(F.col("row").alias("doc_id"), "text")
+    starts = find_repeats(long, width).withColumnRenamed("doc_id", "row")
 
     def cut(batches):
         for b in batches:
@@ -280,4 +284,4 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
                     out[c].append(v)
             yield {"doc_id": b["doc_id"]} | out
 
-    return map_batches(docs.join(starts, "doc_id", "left"), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return map_batches(docs.join(starts, "row", "left"), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

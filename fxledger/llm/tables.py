@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxledger.session import prepare, run_dir
 from fxledger.sources.tables import spread
@@ -28,6 +29,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, found: DataFrame, on: list[str], total: int) -> DataFrame:
+    """``rows`` joined with ``found``, whose column ``times`` says how many of ``total`` rows each key has.
+
+    A key with over a thousandth of them joins by broadcast, so that no task gets
+    all its rows; there are at most a thousand of those keys.
+    """
+    often = F.col("times") * 1000 > total
+    frequent = F.broadcast(found.where(often))
+    rest = rows.join(F.broadcast(found.where(often).select(*on).distinct()), on, "left_anti")
+    return rows.join(frequent, on).unionByName(rest.join(found.where(~often), on))
+
+
 def map_batches(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``rows`` over Arrow batches given and returned as dicts of columns.
 

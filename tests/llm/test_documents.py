@@ -199,6 +199,19 @@ def test_repeated_strings(spark, texts):
             len(t), len(gone), sum(i - 1 not in gone for i in gone), kept, hashlib.sha256(kept).hexdigest())
 
 
+def test_repeats_in_rows_without_or_with_the_same_doc_id(spark):
+    """A made-up passage stands in rows without doc_id, in rows that share one, and twice in one row."""
+    r = random.Random(6)
+    text = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    passage = text(300)
+    rows = [(i, text(100) + passage + text(50)) for i in (None, None, 7, 7, 8)] + [(7, passage + "-" + passage), (7, text(400)), (None, text(10))]
+    found = repeats.remove_repeats(frame(spark, [t for _, t in rows], [i for i, _ in rows])).collect()
+    gone = sorted((str(x["doc_id"]), x["n_bytes"] - x["n_removed"]) for x in found)
+    # A byte around a passage that happens to continue it in two places goes too.
+    assert len(gone) == len(rows) and sorted(str(i) for i, _ in rows) == [i for i, _ in gone]
+    assert sum(x["n_removed"] >= 300 for x in found) == 6 and sum(x["n_removed"] == 0 for x in found) == 2
+
+
 def test_suffix_order():
     r = random.Random(4)
     for alphabet in (b"ab", b"abcdefg", b"a", b"\x00\xff"):
@@ -222,6 +235,15 @@ def test_shared_lines(spark, texts):
         assert (r["text"] or "", r["n_lines"], r["n_dropped"], r["copies"]) == ("\n".join(kept), len(all_), len(all_) - len(kept), 7)
 
 
+def test_one_shared_line_among_many_others(spark, monkeypatch):
+    """Made-up documents of lines that occur once, and one line in all: no group looks up much more than its share."""
+    monkeypatch.setattr(lines, "PROBES", 500)
+    texts = ["the same line in every document"] * 300
+    texts = [t + "".join(f"\nline {j} of document {i} and no other" for j in range(20)) for i, t in enumerate(texts)]
+    found = lines.dedupe_lines(frame(spark, texts).select("doc_id", "text").withColumn("drop", F.lit("mine"))).collect()
+    assert {x["n_dropped"] for x in found if x["doc_id"] < 299} == {1} and {x["drop"] for x in found} == {"mine"}
+
+
 def test_repeated_rows_share_lines_as_one_document(spark):
     line = "a line that is long enough to count"
     for ids, dropped in (([1, 1, 2], [0, 0, 0]), ([1, 1, 2, 3], [1, 1, 1, 0])):
