@@ -2,7 +2,11 @@
 
 Each stage takes what its predecessor kept, written as Parquet and read again,
 so a failed run loses one stage at most. All but the last return the columns of
-``documents``.
+``documents``, further columns with whatever names unchanged.
+
+A null text counts as empty, and rows without doc_id go through the stages like
+others, except that they are never taken for a copy. Rows that repeat a doc_id
+and its text become one. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -15,15 +19,24 @@ from fxledger.llm.tables import read_table, written
 from fxledger.llm.tokens import tokenizer_file
 
 
+def _aside(docs: DataFrame) -> dict[str, str]:
+    """Neutral names for further columns, whose own could clash with those that the operators add."""
+    own = ("doc_id", "text", "lang", "source", "n_chars")
+    return {c: f"further_{i}" for i, c in enumerate(docs.columns) if c not in own}
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.score_quality(docs, read_table(spark, sf_dir, "labels")).where("keep").select(*docs.columns)
+    aside = _aside(docs)
+    scored = quality.score_quality(docs.withColumnsRenamed(aside), read_table(spark, sf_dir, "labels"))
+    return scored.where("keep").select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share; documents left without text go."""
-    deduped = lines.dedupe_lines(docs).where("n_dropped = 0 or trim(text) != ''")
-    return deduped.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    aside = _aside(docs)
+    deduped = lines.dedupe_lines(docs.withColumnsRenamed(aside)).where("n_dropped = 0 or trim(text) != ''")
+    return deduped.withColumn("n_chars", F.length("text").cast("long")).select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
