@@ -29,16 +29,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_counted(rows: DataFrame, found: DataFrame, on: list[str], total: int) -> DataFrame:
+def join_counted(rows: DataFrame, found: DataFrame, on: list[str], total: int, shares: int = 64) -> DataFrame:
     """``rows`` joined with ``found``, whose column ``times`` says how many of ``total`` rows each key has.
 
-    A key with over a thousandth of them joins by broadcast, so that no task gets
-    all its rows; there are at most a thousand of those keys.
+    The rows of a key with over a thousandth of them are dealt to ``shares``
+    groups, so that no task gets them all; there are at most a thousand of those keys.
     """
     often = F.col("times") * 1000 > total
-    frequent = F.broadcast(found.where(often))
-    rest = rows.join(F.broadcast(found.where(often).select(*on).distinct()), on, "left_anti")
-    return rows.join(frequent, on).unionByName(rest.join(found.where(~often), on))
+    frequent = F.broadcast(found.where(often).select(*on).distinct().withColumn("shares", F.lit(shares)))
+    dealt = rows.join(frequent, on, "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("shares")), F.lit(0))).drop("shares")
+    copied = found.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.when(often, shares - 1).otherwise(0).cast("long"))))
+    return dealt.join(copied, [*on, "share"]).drop("share")
 
 
 def map_batches(df: DataFrame, rows: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
