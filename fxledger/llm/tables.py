@@ -36,9 +36,10 @@ def join_counted(rows: DataFrame, found: DataFrame, on: list[str], total: int, s
     groups, so that no task gets them all; there are at most a thousand of those keys.
     """
     often = F.col("times") * 1000 > total
-    frequent = F.broadcast(found.where(often).select(*on).distinct().withColumn("shares", F.lit(shares)))
-    dealt = rows.join(frequent, on, "left").withColumn("share", F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("shares")), F.lit(0))).drop("shares")
-    copied = found.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.when(often, shares - 1).otherwise(0).cast("long"))))
+    last = on[-1]
+    frequent = F.col(last).isin([r[0] for r in found.where(often).select(last).distinct().collect()])
+    dealt = rows.withColumn("share", F.when(frequent, F.pmod(F.xxhash64(*rows.columns), F.lit(shares))).otherwise(0))
+    copied = found.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.when(frequent, shares - 1).otherwise(0).cast("long"))))
     return dealt.join(copied, [*on, "share"]).drop("share")
 
 
