@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fxledger import params
 from fxledger.functions import as_of_literal
-from fxledger.operators import cleaning, conversion, metrics, rates, validation
+from fxledger.operators import cleaning, conversion, customers, metrics, rates, validation
 from fxledger.operators.facts import judged_first_versions, quarantine_rows, revenue_facts
 from fxledger.plans import batch, history, repairs
 from fxledger.plans.ledger import fact_table
@@ -646,3 +646,24 @@ def run_reconcile_facts(spark: SparkSession, folder: str, as_of: datetime = AS_O
     from fxledger.operators.quality import reconcile_facts
     t = _tables(spark, folder)
     return reconcile_facts(t.facts(), judged_first_versions(t.transactions(), as_of), t.rate_book())
+
+
+# ---------------------------------------------------------------- customers
+def run_transaction_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every state of every source transaction, with its period."""
+    return customers.transaction_history(cleaned(spark, folder, as_of))
+
+
+def run_double_charges(spark: SparkSession, folder: str, minutes: int = 10, as_of: datetime = AS_OF) -> DataFrame:
+    """Valid transactions that repeat a charge of the same customer within minutes."""
+    return customers.double_charges(_converted(spark, folder, as_of), as_of, minutes)
+
+
+def run_customer_retention(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Weekly cohorts of customers and their purchases in later weeks."""
+    return customers.customer_retention(_tables(spark, folder).facts(), as_of)
+
+
+def run_revenue_alerts(spark: SparkSession, folder: str, width: float = 3, as_of: datetime = AS_OF) -> DataFrame:
+    """Hourly revenue per country against what it usually is at that hour."""
+    return customers.revenue_alerts(_tables(spark, folder).facts(), as_of, width)
