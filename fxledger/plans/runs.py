@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fxledger import params
 from fxledger.functions import as_of_literal
-from fxledger.operators import cleaning, conversion, customers, metrics, rates, validation
+from fxledger.operators import arrivals, cleaning, conversion, customers, metrics, rates, validation
 from fxledger.operators.facts import judged_first_versions, quarantine_rows, revenue_facts
 from fxledger.plans import batch, history, repairs
 from fxledger.plans.ledger import fact_table
@@ -667,3 +667,15 @@ def run_customer_retention(spark: SparkSession, folder: str, as_of: datetime = A
 def run_revenue_alerts(spark: SparkSession, folder: str, width: float = 3, as_of: datetime = AS_OF) -> DataFrame:
     """Hourly revenue per country against what it usually is at that hour."""
     return customers.revenue_alerts(_tables(spark, folder).facts(), as_of, width)
+
+
+def run_revenue_vintages(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each day's revenue as it was known at the end of every day since."""
+    judged = validation.judge_transactions(cleaned(spark, folder, as_of))
+    return arrivals.revenue_vintages(judged, _tables(spark, folder).rate_book(), as_of)
+
+
+def run_alias_candidates(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Country and currency texts that keep otherwise valid transactions out."""
+    t = _tables(spark, folder)
+    return arrivals.alias_candidates(judged_first_versions(t.transactions(), as_of), t.rate_book())
