@@ -170,7 +170,7 @@ def find_repeats(docs: DataFrame, width: int = 200, block_bytes: int = 1 << 20,
                 out["context"] += [xxhash.xxh3_64_intdigest(data[s:s + n + width - 1]) - (1 << 63) for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
             yield {k: v if k == "context" else np.concatenate(v) for k, v in out.items()}
 
-    runs = map_batches(docs, cut, "key long, context long, doc_id long, start int, n int")
+    runs = written(map_batches(docs, cut, "key long, context long, doc_id long, start int, n int"), "runs")
     shared = written(runs.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "shared-keys")
     total = shared.agg(F.sum("times")).first()[0] or 0
     runs = written(join_counted(runs, shared, ["key"], total).drop("times"), "shared-runs")
