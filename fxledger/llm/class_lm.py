@@ -25,7 +25,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.tables import map_batches, written
+from fxledger.llm.tables import map_batches, shuffles_dropped, written
+from fxledger.session import run_dir
+from fxledger.sources import files
 
 END = xxhash.xxh3_64_intdigest(b"\n") - (1 << 63)  # no word holds white space
 
@@ -190,10 +192,10 @@ def _known(t: _Block, b: dict, i: int) -> tuple[np.ndarray, np.ndarray]:
     return n, of
 
 
-def _neighbours(blocks: DataFrame, words: DataFrame, kinds: int) -> DataFrame:
+def _neighbours(blocks: DataFrame, words: DataFrame, kinds: int, path: str) -> DataFrame:
     """``words`` with ``cells``: how often each class stands before a word (cell
     ``kinds``: a text's begin) and after it (from cell ``kinds + 1`` on), as
-    pairs of cell and count from each block."""
+    pairs of cell and count from each block. Written to ``path``."""
     width = 2 * kinds + 1
 
     def count(batches):
@@ -210,7 +212,7 @@ def _neighbours(blocks: DataFrame, words: DataFrame, kinds: int) -> DataFrame:
                    "cells": pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends), pa.py_buffer(data)])}
 
     found = map_batches(_with_words(blocks, words), count, "word long, n long, class int, cells binary")
-    return written(found.groupBy("word", "n", "class").agg(F.collect_list("cells").alias("cells")), "lm-neighbours")
+    return written(found.groupBy("word", "n", "class").agg(F.collect_list("cells").alias("cells")), path=path)
 
 
 def _cells(column: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,21 +244,42 @@ def _class_pairs(neighbours: DataFrame, kinds: int) -> np.ndarray:
     return out.reshape(2, kinds + 1, kinds)
 
 
-def best_classes(own: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The class of each word that makes the corpus most likely while all other
-    words stay. ``own``: their classes now; ``row``, ``cell``, ``times``: their
-    neighbours' classes, by row; ``pairs``: counts of neighbouring classes."""
-    f = lambda x: x * np.log(np.maximum(x, 1))
-    kinds, words = pairs.shape[1], np.arange(len(own))
-    beside = np.vstack([pairs, pairs[:kinds].T])
+def _likelihood(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+class Gains:
+    """What the corpus gains from more neighbours of two classes, with ``pairs``
+    of classes counted. Most words have few neighbours of a class: the gains of
+    up to ``most`` more are looked up, not computed for each word anew."""
+
+    def __init__(self, pairs: np.ndarray, most: int = 16):
+        self.pairs, self.most, kinds = pairs, most, pairs.shape[1]
+        self.beside = np.vstack([pairs, pairs[:kinds].T])
+        self.few = np.concatenate([_likelihood(self.beside + n) - _likelihood(self.beside) for n in range(1, most + 1)])
+
+    def of(self, own: np.ndarray, cell: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The gain in each class from ``times`` more neighbours ``cell``, once they have left the class ``own``."""
+        out = self.few[(np.minimum(times, self.most).astype("int64") - 1) * len(self.beside) + cell]
+        many = np.flatnonzero(times > self.most)
+        counts = self.beside[cell[many]]
+        out[many] = _likelihood(counts + times[many, None]) - _likelihood(counts)
+        counts = self.beside[cell, own]
+        out[np.arange(len(own)), own] = _likelihood(counts) - _likelihood(counts - times)
+        return out
 
-    def gain(counts, of, n):  # of adding n to each class's count, once the word has left its own
-        counts[np.arange(len(of)), of] -= n
-        return f(counts + n[:, None]) - f(counts)
 
-    out = np.add.reduceat(gain(beside[cell], own[row], times), np.searchsorted(row, words))
+def best_classes(own: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.ndarray, gains: Gains) -> np.ndarray:
+    """The class of each word that makes the corpus most likely while all other
+    words stay. ``own``: their classes now; ``row``, ``cell``, ``times``: their
+    neighbours' classes, by row."""
+    pairs, words = gains.pairs, np.arange(len(own))
+    kinds = pairs.shape[1]
+    out = np.add.reduceat(gains.of(own[row], cell, times), np.searchsorted(row, words))
     for side, sums in ((cell <= kinds, pairs.sum(0)), (cell > kinds, pairs[:kinds].sum(1))):
-        out -= gain(np.tile(sums, (len(own), 1)), own, np.bincount(row[side], times[side], len(own)))
+        n, left = np.bincount(row[side], times[side], len(own)), np.tile(sums, (len(own), 1))
+        left[words, own] -= n
+        out -= _likelihood(left + n[:, None]) - _likelihood(left)
     out[:, pairs.sum(0) == 0] = -np.inf  # any word gains most alone, so all would run to an empty class
     best = out.argmax(1)
     return np.where(out[words, best] > out[words, own] + 1e-9, best, own)
@@ -270,28 +293,35 @@ def exchange_all(blocks: DataFrame, words: DataFrame, kinds: int, sweeps: int =
 
     Also returns the counts of neighbouring classes whose second word occurs once.
     """
-    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
-    kept, once, most = words, None, -np.inf
+    f = lambda x: _likelihood(x).sum()
+    spark, kept, once, most = blocks.sparkSession, words, None, -np.inf
     for sweep in range(sweeps + 1):
-        neighbours = _neighbours(blocks, words, kinds)
+        path = run_dir(spark, "lm-neighbours")
+        neighbours = _neighbours(blocks, words, kinds, path)
         pairs, rare = _class_pairs(neighbours, kinds)
         likely = f(pairs) - f(pairs.sum(0)) - f(pairs.sum(1))
-        if likely <= most:
-            break
-        kept, once, most = words, rare, likely
-        if sweep == sweeps:
-            break
+        better = likely > most
+        if better:
+            kept, once, most = words, rare, likely
 
         def move(batches, pairs=pairs, half=sweep % 2):
+            gains = Gains(pairs)
             for b in batches:
-                own = b["class"].to_numpy()
-                row, cell, times = _cells(b["cells"], 2 * kinds + 1)
+                of = b["class"].to_numpy().copy()
+                turn = b["word"].to_numpy() % 2 == half
+                own = of[turn]
+                row, cell, times = _cells(b["cells"].filter(pa.array(turn)), 2 * kinds + 1)
                 cuts = np.searchsorted(row, np.arange(0, len(own) + 500, 500))
-                parts = [best_classes(own[500 * k:500 * k + 500], row[a:z] - 500 * k, cell[a:z], times[a:z], pairs)
-                         for k, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False))]
-                yield {"word": b["word"], "n": b["n"], "class": np.where(b["word"].to_numpy() % 2 == half, np.concatenate(parts), own)}
-
-        words = written(map_batches(neighbours, move, "word long, n long, class int"), "lm-words")
+                parts = [best_classes(own[500 * k:500 * k + 500], row[a:z] - 500 * k, cell[a:z], times[a:z], gains)
+                         for k, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)) if z > a]
+                of[turn] = np.concatenate([own[:0], *parts])
+                yield {"word": b["word"], "n": b["n"], "class": of}
+
+        if better and sweep < sweeps:
+            words = written(map_batches(neighbours, move, "word long, n long, class int"), "lm-words")
+        files.remove(spark, path)
+        if not better:
+            break
     return kept, once
 
 
@@ -308,6 +338,11 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
     Repeated rows count and score as often as they occur; without training
     texts every word is unknown; an empty table gives no rows.
     """
+    with shuffles_dropped(docs.sparkSession):
+        return _score_texts(docs, classes, groups, clustered, block_chars)
+
+
+def _score_texts(docs: DataFrame, classes: int, groups: int, clustered: int, block_chars: int) -> DataFrame:
     blocks = written(_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), block_chars), "lm-blocks")
 
     # Every word's count, and the start of the classes.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(prepare(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def written(df: DataFrame, name: str = "", path: str | None = None) -> DataFrame:
+    """``df`` written once to the shared folder, or to ``path``, and read back.
 
     Cuts lineage, so that what follows neither recomputes the rows nor
     depends on the executors that made them.
     """
     spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = path or run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query in the block as soon as it ends.
+
+    For jobs of many passes that write what they need again; otherwise the
+    files stay until the JVM happens to collect the query's plan.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def join_counted(rows: DataFrame, found: DataFrame, on: list[str], total: int, shares: int = 64) -> DataFrame:
     """``rows`` joined with ``found``, whose column ``times`` says how many of ``total`` rows each key has.
 

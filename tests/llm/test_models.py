@@ -110,3 +110,13 @@ def test_labels_of_one_kind_reject_nothing(spark):
     good = spark.createDataFrame([(i, 1, 0) for i in range(3)], "doc_id long, quality int, toxic int")
     for labels in (good, good.limit(0)):
         assert {(x["quality_score"], x["keep"]) for x in quality.score_quality(docs, labels).collect()} == {(None, True)}
+
+
+def test_looked_up_gains_equal_computed_ones():
+    r = np.random.default_rng(4)
+    kinds, f = 5, lambda x: x * np.log(np.maximum(x, 1))
+    gains = class_lm.Gains(r.integers(60, 90, (kinds + 1, kinds)).astype(float))
+    own, cell, times = r.integers(0, kinds, 400), r.integers(0, 2 * kinds + 1, 400), r.integers(1, 40, 400)
+    for o, c, n, got in zip(own, cell, times, gains.of(own, cell, times), strict=True):
+        left = gains.beside[c] - n * (np.arange(kinds) == o)
+        assert np.allclose(got, f(left + n) - f(left))
