@@ -248,6 +248,58 @@ def history_of_sums(sums: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, hou
     return sampled.orderBy(F.desc("sampled_at")).limit(keep)
 
 
+def dashboard(facts: DataFrame, as_of: datetime = params.DEFAULT_AS_OF, hours: int = 24, top: int = 10, keep: int = 100) -> DataFrame:
+    """Headline numbers, currency shares, top countries and the metrics history
+    in long form, tagged by ``section``, from one scan of the facts.
+
+    Facts are summed once per hour, country and currency. Those sums are added up by
+    hour and by country and currency, and each of the few groups then counts
+    toward every line of the dashboard that it belongs to.
+    """
+    inside = F.col("transaction_date") >= as_of_literal(as_of - timedelta(hours=hours))
+    cells = facts.groupBy(F.date_trunc("hour", "transaction_date").alias("hour"), "country", F.col("original_currency").alias("currency"),
+                          F.coalesce(inside, F.lit(False)).alias("inside")).agg(F.sum("usd_amount").alias("usd"), F.count(F.lit(1)).alias("n"))
+    keys = [F.col(c) for c in ("hour", "country", "currency", "inside")]
+    groups = cells.groupingSets([keys[:1], keys[1:]], *keys).agg(F.sum("usd").alias("usd"), F.sum("n").alias("n"), F.grouping("hour").alias("by_place"))
+    end = as_of_literal(as_of.replace(minute=0, second=0, microsecond=0))
+    line = lambda section, label=None, at=None: F.struct(
+        F.lit(section).alias("section"), F.lit(label).cast("string").alias("label"), F.lit(at).cast("timestamp").alias("sampled_at"))
+    after = F.filter(F.transform(F.sequence(F.lit(1), F.lit(hours)), lambda h: F.col("hour") + F.make_dt_interval(hours=h)), lambda t: t <= end)
+    lines = (F.when((F.col("by_place") == 0), F.transform(after, lambda t: line("history", at=t)))
+             .when(F.col("inside"), F.array(line("headline"), line("currency_share", F.col("currency")), line("top_country", F.col("country")))))
+    used = groups.select(F.explode(lines).alias("line"), "country", "currency", "usd", "n").select("line.*", "country", "currency", "usd", "n")
+    nothing = facts.sparkSession.range(1).select(line("headline").alias("line")).selectExpr(
+        "line.*", "cast(null as string) country", "cast(null as string) currency", "cast(null as decimal(38,2)) usd", "0L n")  # a headline in any case
+    summed = used.unionByName(nothing).groupBy("section", "label", "sampled_at").agg(
+        revenue_sum("usd").alias("revenue"), F.sum("n").alias("n"), F.countDistinct("country").alias("countries"), F.countDistinct("currency").alias("currencies"))
+    section = Window.partitionBy("section")
+    total = F.sum("revenue").over(section)
+    place = F.row_number().over(section.orderBy(F.desc("sampled_at"), F.desc("revenue"), "label"))
+    of = lambda *names: F.col("section").isin(*names)
+    return summed.withColumns({"total": total, "place": place}).where(
+        ~(of("top_country") & (F.col("place") > top)) & ~(of("history") & (F.col("place") > keep))).select(
+        "section", "label", "sampled_at", "revenue",
+        F.when(of("currency_share") & (F.col("total") != 0), F.col("revenue").cast("double") / F.col("total").cast("double")).alias("share"),
+        F.when(of("headline", "history"), F.col("n")).alias("transactions"),
+        F.when(of("headline"), F.col("countries")).alias("active_countries"), F.when(of("headline"), F.col("currencies")).alias("active_currencies"))
+
+
+def revenue_forecast(facts: DataFrame, as_of: datetime, days: int = 7, ahead: int = 7) -> DataFrame:
+    """Daily USD revenue expected per country for the ``ahead`` days from ``as_of`` (a midnight) on.
+
+    It is the median of the last ``days`` days, days without revenue included: single large
+    payments, which a weekly repeat carries over, don't move it. Every country seen before ``as_of`` is forecast.
+    """
+    day = F.to_date("transaction_date")
+    recent = F.col("day") >= F.to_date(as_of_literal(as_of - timedelta(days=days)))
+    daily = facts.where(F.col("transaction_date") < as_of_literal(as_of)).groupBy("country", day.alias("day")).agg(revenue_sum().alias("revenue"))
+    seen = daily.groupBy("country").agg(F.collect_list(F.when(recent, F.col("revenue").cast("double"))).alias("seen"))  # a value for each of the days
+    every = F.array_sort(F.concat("seen", F.array_repeat(F.lit(0.0), F.lit(days) - F.size("seen"))))
+    median = (every[(days - 1) // 2] + every[days // 2]) / 2
+    return seen.select("country", F.explode(F.sequence(F.lit(0), F.lit(ahead - 1))).alias("_n"), median.alias("forecast")).select(
+        "country", F.date_add(F.to_date(as_of_literal(as_of)), F.col("_n")).alias("day"), "forecast")
+
+
 # Reference SQL (DuckDB) for the stored-fact questions with their default
 # parameters (as_of 2025-03-31 00:00 UTC, 24 hours), over ``fact_store``.
 # Times are returned as UTC wall-clock timestamps.

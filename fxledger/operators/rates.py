@@ -82,16 +82,17 @@ def latest_rates_with_time(ticks: DataFrame) -> DataFrame:
             .agg(last.alias("_l")).select("currency", "_l.rate", "_l.rate_time"))
 
 
+def latest_numeric_message(messages: DataFrame) -> DataFrame:
+    """The latest accepted message whose rates are all usable, decoded, with its rate_time; no row if there is none."""
+    accepted = accepted_fx_messages(decode_fx_messages(messages)).where(all_rates_numeric(F.col("payload")))
+    keyed = accepted.withColumn("rate_time", message_time(F.col("payload"), F.col("received_at")))
+    whole = F.struct("msg_offset", "topic_partition", "received_at", "payload", "rate_time")
+    return keyed.agg(F.max_by(whole, F.struct(*LATEST_ORDER)).alias("_m")).where("_m is not null").select("_m.*")
+
+
 def latest_rates_snapshot(messages: DataFrame) -> DataFrame:
     """Rates of the single latest fully numeric accepted message."""
-    accepted = accepted_fx_messages(decode_fx_messages(messages)).where(
-        all_rates_numeric(F.col("payload")))
-    keyed = accepted.withColumn(
-        "rate_time", message_time(F.col("payload"), F.col("received_at")))
-    last = keyed.agg(F.max_by(F.struct("topic_partition", "msg_offset"),
-                              F.struct(*LATEST_ORDER)).alias("_m")).select("_m.*")
-    chosen = keyed.join(F.broadcast(last), ["topic_partition", "msg_offset"], "left_semi")
-    return ticks_of(chosen.drop("rate_time")).select("currency", "rate")
+    return ticks_of(latest_numeric_message(messages)).select("currency", "rate")
 
 
 def effective_rates(rate_book: DataFrame, merged: DataFrame) -> DataFrame:

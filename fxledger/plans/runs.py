@@ -496,29 +496,12 @@ def run_dashboard_refresh(spark: SparkSession, folder: str, hours: int = 24,
                           as_of: datetime = AS_OF) -> DataFrame:
     """One dashboard refresh in long form: the headline row, currency shares,
     top countries and the metrics history, tagged by ``section``."""
-    facts = _tables(spark, folder).facts()
-    window = metrics.trailing_window(facts, hours, as_of)
-    cols = ["section", "label", "sampled_at", "revenue", "share", "transactions",
-            "active_countries", "active_currencies"]
-    none_s, none_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
-    none_d, none_l = F.lit(None).cast("double"), F.lit(None).cast("bigint")
-    head = metrics.revenue_kpis(window).select(
-        F.lit("headline").alias("section"), none_s.alias("label"), none_t.alias("sampled_at"),
-        F.col("total_revenue").alias("revenue"), none_d.alias("share"), "transactions",
-        "active_countries", "active_currencies")
-    share = metrics.currency_share(window).select(
-        F.lit("currency_share").alias("section"), F.col("currency").alias("label"),
-        none_t.alias("sampled_at"), "revenue", "share", none_l.alias("transactions"),
-        none_l.alias("active_countries"), none_l.alias("active_currencies"))
-    top = metrics.top_countries(window).select(
-        F.lit("top_country").alias("section"), F.col("country").alias("label"),
-        none_t.alias("sampled_at"), "revenue", none_d.alias("share"), none_l.alias("transactions"),
-        none_l.alias("active_countries"), none_l.alias("active_currencies"))
-    hist = metrics.metrics_history(facts, as_of, hours).select(
-        F.lit("history").alias("section"), none_s.alias("label"), "sampled_at", "revenue",
-        none_d.alias("share"), "transactions", none_l.alias("active_countries"),
-        none_l.alias("active_currencies"))
-    return head.select(*cols).unionByName(share).unionByName(top).unionByName(hist)
+    return metrics.dashboard(_tables(spark, folder).facts(), as_of, hours)
+
+
+def run_revenue_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF - timedelta(days=7)) -> DataFrame:
+    """Each country's daily revenue expected for the week from ``as_of`` on."""
+    return metrics.revenue_forecast(_tables(spark, folder).facts(), as_of)
 
 
 # -------------------------------------------------------------- table jobs
@@ -603,12 +586,14 @@ def run_repair_rejects(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 
 def run_load_transactions_jdbc(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                                url: str | None = None) -> DataFrame:
-    """Valid transactions appended to a database table in pages, read back.
+    """Valid transactions loaded into a database table in pages, read back.
 
-    Without ``url`` an embedded Derby database in the run folder is used; it
-    is visible only to this process, as on a single machine.
+    On a single machine, an embedded Derby database in the run folder is used
+    without ``url``. Only this process sees it, so a cluster needs a ``url``.
     """
     if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("give the url of a database that all executors reach")
         url = f"jdbc:derby:{run_dir(spark, 'jdbc')}/db;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     return sinks.load_transactions_jdbc(valid(spark, folder, as_of), url, "TRANSACTIONS", props)
