@@ -83,11 +83,12 @@ def latest_rates_with_time(ticks: DataFrame) -> DataFrame:
 
 
 def latest_numeric_message(messages: DataFrame) -> DataFrame:
-    """The latest accepted message whose rates are all usable, decoded, with its rate_time; no row if there is none."""
+    """The latest accepted message whose rates are all usable, decoded; no row if there is none."""
     accepted = accepted_fx_messages(decode_fx_messages(messages)).where(all_rates_numeric(F.col("payload")))
     keyed = accepted.withColumn("rate_time", message_time(F.col("payload"), F.col("received_at")))
-    whole = F.struct("msg_offset", "topic_partition", "received_at", "payload", "rate_time")
-    return keyed.agg(F.max_by(whole, F.struct(*LATEST_ORDER)).alias("_m")).where("_m is not null").select("_m.*")
+    # The text goes through the aggregate, and only the chosen one is decoded again.
+    last = keyed.agg(F.max_by(F.struct(*messages.columns), F.struct(*LATEST_ORDER)).alias("_m"))
+    return decode_fx_messages(last.where("_m is not null").select("_m.*"))
 
 
 def latest_rates_snapshot(messages: DataFrame) -> DataFrame:
