@@ -3,23 +3,25 @@ probability is that of its class sequence times that of each word in its class.
 
 Words are put into classes by exchange clustering. The most frequent ones give
 the start: each in turn moves to the class that makes the corpus most likely,
-and all others are dealt to further classes by their hash. Then come distributed sweeps over the whole vocabulary: from its counts of preceding and
+and all others are dealt to further classes by their hash. Then come
+distributed sweeps over the whole vocabulary: from its counts of preceding and
 following classes, every word moves to the class with the largest gain in
 likelihood, for as long as the corpus gets more likely. Counts cover all
 training documents.
 
 Texts are read once and stored as blocks: the distinct words of a block (by
-64-bit hash) and each token's number among them. Later passes work on numbers,
-and only a block's distinct words are shuffled, never its tokens' words.
+64-bit hash) and each token's number among them. The vocabulary is dealt to
+groups by hash. A block and a group exchange classes and counts as arrays, so
+that a sweep moves a row for each group and block, not one for each word.
 """
 
 from __future__ import annotations
 
 import uuid
 import zlib
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -170,58 +172,164 @@ def _number(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, len(frequent))
 
 
-def _with_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
-    """``blocks`` with ``known``: number, n and class of those of their words that ``words`` has."""
-    def distinct(batches):
+def _group(words: np.ndarray, groups: int) -> np.ndarray:
+    """The vocabulary group of each word, by its hash."""
+    return (words >> 8) % groups
+
+
+def _vocabulary(words: DataFrame, groups: int) -> DataFrame:
+    """One row for each group of ``words`` (word, n, class): arrays of its words, in order, of their counts and classes."""
+    listed = words.groupBy(F.pmod(F.shiftright("word", 8), F.lit(groups)).cast("int").alias("group")).agg(
+        F.sort_array(F.collect_list(F.struct("word", "n", "class"))).alias("words"))  # words are dealt evenly, by hash
+
+    def arrays(batches):
+        for b in batches:
+            get = lambda x, c, kind: x.values.field(c).to_numpy().astype(kind).tobytes()
+            yield {"group": b["group"], "words": [get(x, "word", "<i8") for x in b["words"]],
+                   "n": [get(x, "n", "<i8") for x in b["words"]], "class": [get(x, "class", "<i2") for x in b["words"]]}
+
+    return written(map_batches(listed, arrays, "group int, words binary, n binary, class binary"), "lm-words")
+
+
+def _asked(asks: DataFrame, known: DataFrame, shares: int, answer: Callable[[bytes, bytes], bytes]) -> DataFrame:
+    """``asks`` (group, share, block, at) with ``data``: ``answer`` to ``at`` from the group's row in ``known`` (group, data).
+
+    A group's row comes before what is asked of it, so that a task holds one
+    row of ``known`` at a time; large groups are asked in ``shares`` tasks.
+    """
+    copies = known.select("group", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.lit(-1).cast("long").alias("block"), F.col("data").alias("at"))
+    rows = asks.select("group", "share", "block", "at").union(copies).repartition("group", "share").sortWithinPartitions("group", "share", "block")
+
+    def run(batches):
+        last, data = None, b""
         for b in batches:
-            for name, data in zip(b["block"].to_pylist(), b["words"].to_pylist(), strict=True):
-                found = np.frombuffer(data, "int64")
-                yield {"block": np.full(len(found), name), "number": np.arange(len(found)), "word": found}
+            out = []
+            for group, share, block, at in zip(*(b[c].to_pylist() for c in ("group", "share", "block", "at")), strict=True):
+                if (group, share) != last:
+                    last, data = (group, share), b""
+                if block < 0:
+                    data = at
+                else:
+                    out.append((group, share, block, at, answer(data, at)))
+            yield dict(zip(("group", "share", "block", "at", "data"), zip(*out, strict=True) if out else [()] * 5, strict=True))
+
+    return map_batches(rows, run, "group int, share int, block long, at binary, data binary")
+
 
-    known = map_batches(blocks.select("block", "words"), distinct, "block long, number int, word long").join(words, "word")
-    return blocks.join(known.groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known")), "block", "left")
+class _Vocabulary:
+    """Places of all blocks' words in the vocabulary, which is dealt to groups.
 
+    What a block asks of a group, and what it is told, is one row of arrays.
+    """
+
+    asked_of_task = 4_000_000  # words, of all blocks, that one task looks up in a group
 
-def _known(t: _Block, b: dict, i: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count and class of each word of a block; 0 and -1 for unknown ones."""
-    n, of = np.zeros(len(t.words), "int64"), np.full(len(t.words), -1)
-    if b["known"][i].is_valid:
-        known = b["known"][i].values
-        at = known.field("number").to_numpy()
-        n[at], of[at] = known.field("n").to_numpy(), known.field("class").to_numpy()
-    return n, of
+    def __init__(self, blocks: DataFrame, size: int, group_words: int):
+        self.blocks, self.groups = blocks, max(1, -(-size // group_words))
+        asked = blocks.agg(F.sum(F.length("words")) / 8).first()[0] or 0
+        self.shares = int(asked // (self.groups * self.asked_of_task)) + 1
 
+    def place(self, words: DataFrame) -> None:
+        """Look up once where ``words``, one row for each group, has each block's words (-1: nowhere)."""
+        groups, shares = self.groups, self.shares
 
-def _neighbours(blocks: DataFrame, words: DataFrame, kinds: int, path: str) -> DataFrame:
-    """``words`` with ``cells``: how often each class stands before a word (cell
-    ``kinds``: a text's begin) and after it (from cell ``kinds + 1`` on), as
-    pairs of cell and count from each block. Written to ``path``."""
-    width = 2 * kinds + 1
+        def ask(batches):
+            for b in batches:
+                for block, data in zip(b["block"].to_pylist(), b["words"].to_pylist(), strict=True):
+                    found = np.frombuffer(data, "int64")
+                    group = _group(found, groups)
+                    order = np.argsort(group, kind="stable")
+                    names, starts = np.unique(group[order], return_index=True)
+                    yield {"group": names, "share": np.full(len(names), block % shares), "block": np.full(len(names), block),
+                           "at": [x.tobytes() for x in np.split(found[order], starts[1:])]}
+
+        def places(data, at):
+            known, found = np.frombuffer(data, "<i8"), np.frombuffer(at, "int64")
+            number = _number(known, found)
+            return np.where(number < len(known), number, -1).astype("<i4").tobytes()
+
+        asks = map_batches(self.blocks.select("block", "words"), ask, "group int, share int, block long, at binary")
+        placed = _asked(asks, words.select("group", F.col("words").alias("data")), shares, places)
+        self.asks = written(placed.select("group", "share", "block", F.col("data").alias("at")), "lm-places")
+
+    def told(self, words: DataFrame, column: str, kind: str, unknown: int) -> DataFrame:
+        """(block, told): for each block, its words' places and values of ``column`` by group."""
+        def take(data, at):
+            return np.append(np.frombuffer(data, kind), np.array([unknown], kind))[np.frombuffer(at, "<i4")].tobytes()
+
+        rows = _asked(self.asks, words.select("group", F.col(column).alias("data")), self.shares, take)
+        return rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("group", "at", "data"))).alias(column))
+
+
+def _told(t: _Block, b: dict, i: int, column: str, kind: str, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a block was told of ``column``: its words by group, their places, and the value of each word."""
+    order = np.argsort(_group(t.words, groups), kind="stable")
+    parts = b[column][i].values
+    get = lambda c, kind: np.frombuffer(b"".join(parts.field(c).to_pylist()), kind)
+    values = np.empty(len(order), kind)
+    values[order] = get("data", kind)
+    return order, get("at", "<i4"), values
+
+
+def _neighbours(vocabulary: _Vocabulary, words: DataFrame, kinds: int, path: str) -> DataFrame:
+    """``words`` with ``cells`` and ``times``: how often each class stands before
+    a word (cell ``kinds``: a text's begin) and after it (from cell ``kinds + 1``
+    on). A cell's number is the word's place times ``2 * kinds + 1``, plus the cell. Written to ``path``."""
+    width, groups, shares = 2 * kinds + 1, vocabulary.groups, vocabulary.shares
 
     def count(batches):
-        for _, t, b, i in _each(batches):
-            n, of = _known(t, b, i)
+        for block, t, b, i in _each(batches):
+            order, at, of = _told(t, b, i, "class", "<i2", groups)
+            kind = "int32" if len(order) * width < 2**31 else "int64"
+            rank = np.empty(len(order), kind)
+            rank[order] = np.arange(len(order), dtype=kind) * width
+            if not t.trains.any():
+                continue
             follows = np.flatnonzero(t.trains & ~t.first)
-            tokens = t.tokens.astype("int64") * width
-            cells = np.concatenate([(tokens + t.before(of, kinds))[t.trains], tokens[follows - 1] + kinds + 1 + of[t.tokens[follows]]])
+            tokens = rank[t.tokens]
+            cells = np.concatenate([(tokens + t.before(of, kinds).astype(kind))[t.trains], tokens[follows - 1] + (of[t.tokens[follows]] + kinds + 1).astype(kind)])
             cells, times = np.unique(cells, return_counts=True)
-            word, starts = np.unique(cells // width, return_index=True)
-            data = np.column_stack([cells % width, times]).astype("<i4")
-            ends = (8 * np.append(starts, len(cells))).astype("int32")
-            yield {"word": t.words[word], "n": n[word], "class": of[word],
-                   "cells": pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends), pa.py_buffer(data)])}
+            ranks = cells // width
+            group = _group(t.words, groups)[order][ranks]
+            names, starts = np.unique(group, return_index=True)
+            cells = at[ranks].astype("int64") * width + cells % width
+            yield {"group": names, "share": np.full(len(names), block % shares),
+                   "cells": [_packed(x) for x in np.split(cells, starts[1:])], "times": [_counts(x) for x in np.split(times, starts[1:])]}
+
+    def add(batches):
+        last, total = None, np.zeros(0, "int64")
+        row = lambda: {"group": [last[0]], "share": [last[1]], "cells": [_packed(np.flatnonzero(total))], "times": [_counts(total[total > 0])]}
+        for b in batches:
+            for group, share, cells, times in zip(*(b[c].to_pylist() for c in ("group", "share", "cells", "times")), strict=True):
+                if (group, share) != last:
+                    if last:
+                        yield row()
+                    last, total = (group, share), np.zeros(0, "int64")
+                at = _unpacked(cells)
+                if len(at) and at.max() >= len(total):
+                    total = np.append(total, np.zeros(at.max() + 1 - len(total), "int64"))
+                total[at] += np.frombuffer(zstandard.decompress(times), "<i8")
+        if last:
+            yield row()
 
-    found = map_batches(_with_words(blocks, words), count, "word long, n long, class int, cells binary")
-    return written(found.groupBy("word", "n", "class").agg(F.collect_list("cells").alias("cells")), path=path)
+    schema = "group int, share int, cells binary, times binary"
+    found = map_batches(vocabulary.blocks.join(vocabulary.told(words, "class", "<i2", -1), "block"), count, schema)
+    while True:  # add up a group's blocks in steps, so that no task gets too many
+        found = map_batches(found.repartition("group", "share").sortWithinPartitions("group", "share"), add, schema)
+        if shares == 1:
+            return written(words.join(found.drop("share"), "group"), path=path)
+        shares = -(-shares // 64)
+        found = found.withColumn("share", (F.col("share") % shares).cast("int"))
 
 
-def _cells(column: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, cell and count of all cells of a batch of words, by row."""
-    lists = column.to_pylist()
-    row = np.repeat(np.arange(len(lists)), [sum(map(len, x)) // 8 for x in lists])
-    data = np.frombuffer(b"".join(b"".join(x) for x in lists), "<i4").reshape(-1, 2)
-    cells, at = np.unique(row * width + data[:, 0], return_inverse=True)
-    return cells // width, cells % width, np.bincount(at, data[:, 1], len(cells))
+def _counts(times: np.ndarray) -> bytes:
+    return zstandard.compress(times.astype("<i8").tobytes(), 1)
+
+
+def _cells(b: dict, i: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, cell and count of all cells of a vocabulary group, by word."""
+    cells = _unpacked(b["cells"][i].as_py())
+    return cells // width, cells % width, np.frombuffer(zstandard.decompress(b["times"][i].as_py()), "<i8")
 
 
 def _class_pairs(neighbours: DataFrame, kinds: int) -> np.ndarray:
@@ -232,10 +340,11 @@ def _class_pairs(neighbours: DataFrame, kinds: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(2 * size)
         for b in batches:
-            row, cell, times = _cells(b["cells"], 2 * kinds + 1)
-            at, before = cell * kinds + b["class"].to_numpy()[row], cell <= kinds
-            once = before & (b["n"].to_numpy()[row] == 1)
-            total += np.bincount(np.append(at[before], size + at[once]), np.append(times[before], times[once]), 2 * size)
+            for i in range(len(b["group"])):
+                word, cell, times = _cells(b, i, 2 * kinds + 1)
+                at, before = cell * kinds + np.frombuffer(b["class"][i].as_py(), "<i2")[word], cell <= kinds
+                once = before & (np.frombuffer(b["n"][i].as_py(), "<i8")[word] == 1)
+                total += np.bincount(np.append(at[before], size + at[once]), np.append(times[before], times[once]), 2 * size)
         yield {"pair": np.flatnonzero(total), "n": total[total > 0]}
 
     cells = map_batches(neighbours, count, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
@@ -285,8 +394,8 @@ def best_classes(own: np.ndarray, row: np.ndarray, cell: np.ndarray, times: np.n
     return np.where(out[words, best] > out[words, own] + 1e-9, best, own)
 
 
-def exchange_all(blocks: DataFrame, words: DataFrame, kinds: int, sweeps: int = 4) -> tuple[DataFrame, np.ndarray]:
-    """Move every word of ``words`` (word, n, class) to its best class, in up to
+def exchange_all(vocabulary: _Vocabulary, words: DataFrame, kinds: int, sweeps: int = 4) -> tuple[DataFrame, np.ndarray]:
+    """Move every word of ``words``, one row for each group, to its best class, in up to
     ``sweeps`` sweeps; the first that makes the corpus less likely is undone.
     Words that move at once don't see each other move, and may all run to one
     class; so each sweep moves one half of them, by their hash, in turn.
@@ -294,10 +403,10 @@ def exchange_all(blocks: DataFrame, words: DataFrame, kinds: int, sweeps: int =
     Also returns the counts of neighbouring classes whose second word occurs once.
     """
     f = lambda x: _likelihood(x).sum()
-    spark, kept, once, most = blocks.sparkSession, words, None, -np.inf
+    spark, kept, once, most = words.sparkSession, words, None, -np.inf
     for sweep in range(sweeps + 1):
         path = run_dir(spark, "lm-neighbours")
-        neighbours = _neighbours(blocks, words, kinds, path)
+        neighbours = _neighbours(vocabulary, words, kinds, path)
         pairs, rare = _class_pairs(neighbours, kinds)
         likely = f(pairs) - f(pairs.sum(0)) - f(pairs.sum(1))
         better = likely > most
@@ -307,25 +416,33 @@ def exchange_all(blocks: DataFrame, words: DataFrame, kinds: int, sweeps: int =
         def move(batches, pairs=pairs, half=sweep % 2):
             gains = Gains(pairs)
             for b in batches:
-                of = b["class"].to_numpy().copy()
-                turn = b["word"].to_numpy() % 2 == half
-                own = of[turn]
-                row, cell, times = _cells(b["cells"].filter(pa.array(turn)), 2 * kinds + 1)
-                cuts = np.searchsorted(row, np.arange(0, len(own) + 500, 500))
-                parts = [best_classes(own[500 * k:500 * k + 500], row[a:z] - 500 * k, cell[a:z], times[a:z], gains)
-                         for k, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)) if z > a]
-                of[turn] = np.concatenate([own[:0], *parts])
-                yield {"word": b["word"], "n": b["n"], "class": of}
+                moved = []
+                for i in range(len(b["group"])):
+                    of = np.frombuffer(b["class"][i].as_py(), "<i2").copy()
+                    turn = np.flatnonzero(np.frombuffer(b["words"][i].as_py(), "<i8") % 2 == half)
+                    word, cell, times = _cells(b, i, 2 * kinds + 1)
+                    number = np.full(len(of), -1)
+                    number[turn] = np.arange(len(turn))
+                    row = number[word]
+                    row, cell, times = row[row >= 0], cell[row >= 0], times[row >= 0]
+                    cuts = np.searchsorted(row, np.arange(0, len(turn) + 500, 500))
+                    for k, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                        some = turn[500 * k:500 * k + 500]
+                        if len(some):
+                            of[some] = best_classes(of[some], row[a:z] - 500 * k, cell[a:z], times[a:z], gains)
+                    moved.append(of.tobytes())
+                yield {c: b[c] for c in ("group", "words", "n")} | {"class": moved}
 
         if better and sweep < sweeps:
-            words = written(map_batches(neighbours, move, "word long, n long, class int"), "lm-words")
+            words = written(map_batches(neighbours, move, "group int, words binary, n binary, class binary"), "lm-words")
         files.remove(spark, path)
         if not better:
             break
     return kept, once
 
 
-def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered: int = 1000, block_chars: int = 8_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered: int = 1000, block_chars: int = 8_000_000,
+                group_words: int = 65_536) -> DataFrame:
     """Score every text with a model learnt from the documents not held out.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (log10
@@ -334,15 +451,15 @@ def score_texts(docs: DataFrame, classes: int = 48, groups: int = 8, clustered:
     words between ASCII white space, A-Z lower-cased, and one end per text, so
     null and empty texts are one end. All words are clustered into ``classes +
     groups`` classes; at the start, the ``clustered`` most frequent words fill the
-    first ``classes`` and the others the rest.
+    first ``classes`` and the others the rest. A task clusters ``group_words`` words or so at a time.
     Repeated rows count and score as often as they occur; without training
     texts every word is unknown; an empty table gives no rows.
     """
     with shuffles_dropped(docs.sparkSession):
-        return _score_texts(docs, classes, groups, clustered, block_chars)
+        return _score_texts(docs, classes, groups, clustered, block_chars, group_words)
 
 
-def _score_texts(docs: DataFrame, classes: int, groups: int, clustered: int, block_chars: int) -> DataFrame:
+def _score_texts(docs: DataFrame, classes: int, groups: int, clustered: int, block_chars: int, group_words: int) -> DataFrame:
     blocks = written(_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), block_chars), "lm-blocks")
 
     # Every word's count, and the start of the classes.
@@ -359,16 +476,32 @@ def _score_texts(docs: DataFrame, classes: int, groups: int, clustered: int, blo
     dealt = (F.pmod(F.shiftright("word", 8), F.lit(groups)) + classes).cast("int")
     words = counted.join(F.broadcast(listed), "word", "left").select("word", "n", F.coalesce("own", dealt).alias("class"))
     kinds = classes + groups
-    words, once = exchange_all(blocks, words, kinds)
-    totals = {r["class"]: (r["n"], r["v"]) for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    vocabulary = _Vocabulary(blocks, counted.count(), group_words)
+    words = _vocabulary(words, vocabulary.groups)
+    vocabulary.place(words)
+    words, once = exchange_all(vocabulary, words, kinds)
+
+    def sizes(batches):
+        total = np.zeros((2, kinds), "int64")
+        for b in batches:
+            for n, of in zip(b["n"].to_pylist(), b["class"].to_pylist(), strict=True):
+                np.add.at(total, (0, np.frombuffer(of, "<i2")), np.frombuffer(n, "<i8"))
+                total[1] += np.bincount(np.frombuffer(of, "<i2"), minlength=kinds)
+        yield {"class": np.arange(kinds), "n": total[0], "v": total[1]}
+
+    in_class = map_batches(words, sizes, "class int, n long, v long").groupBy("class").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    totals = {r["class"]: (r["n"], r["v"]) for r in in_class.collect()}
 
     class_of_new = once.argmax(1)  # after each class, and at a text's begin
     n_all, v_all = (sum(t[i] for t in totals.values()) for i in (0, 1))
     room = np.array([sum(totals.get(c, (0, 0))) + 1 for c in range(kinds)], float)
 
+    vocabulary_groups = vocabulary.groups
+
     def sums(batches):
         for _, t, b, i in _each(batches):
-            n, of = _known(t, b, i)
+            n = _told(t, b, i, "n", "<i8", vocabulary_groups)[2]
+            of = _told(t, b, i, "class", "<i2", vocabulary_groups)[2].astype("int64")
             before, now = t.before(of, kinds), of[t.tokens]
             new = now < 0  # an unknown word is taken to be of the class that words seen once most often have there
             now = np.where(new, class_of_new[before], now)
@@ -386,8 +519,9 @@ def _score_texts(docs: DataFrame, classes: int, groups: int, clustered: int, blo
                    "steps": [x.astype("int32").tobytes() for x in np.split(cells % ((kinds + 2) * kinds), cuts)],
                    "times": [x.astype("int32").tobytes() for x in np.split(times, cuts)]}
 
+    told = blocks.join(vocabulary.told(words, "n", "<i8", 0), "block").join(vocabulary.told(words, "class", "<i2", -1), "block")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double"
-    texts = written(map_batches(_with_words(blocks, words), sums, f"{schema}, steps binary, times binary"), "lm-texts")
+    texts = written(map_batches(told, sums, f"{schema}, steps binary, times binary"), "lm-texts")
 
     def transitions(batches):
         total = np.zeros((kinds + 2) * kinds)

@@ -46,6 +46,21 @@ def test_words_beyond_the_most_frequent_are_clustered(spark):
     assert sum(x["score"] for x in held) > 0.9 * sum(x["base_score"] for x in held)
 
 
+def test_scores_do_not_depend_on_how_the_vocabulary_is_dealt(spark, monkeypatch):
+    r = random.Random(5)
+    texts = [" ".join(f"{'xy'[i % 2]}{int(r.expovariate(0.02))}" for _ in range(40)) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+    def scores(group_words):
+        found = class_lm.score_texts(docs, classes=4, groups=2, clustered=10, block_chars=600, group_words=group_words)
+        return {x["doc_id"]: x["score"] for x in found.collect()}
+
+    whole = scores(10_000)
+    monkeypatch.setattr(class_lm._Vocabulary, "asked_of_task", 20)  # more tasks than are added up in one step
+    dealt = scores(150)
+    assert dealt.keys() == whole.keys() and all(math.isclose(dealt[i], whole[i], rel_tol=1e-9) for i in whole)
+
+
 def test_empty_corpus(spark):
     assert class_lm.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
