@@ -1,7 +1,11 @@
 """Quality classifier by co-training: one classifier sees a document's text,
-the other its metadata. Over a few rounds, each hands the other the unlabelled
-documents it is sure about; then both are calibrated and combined to score
-every document.
+the other its metadata. Over a few rounds, each labels those of all unlabelled
+documents that it is sure about, and the other learns from them; then both are
+calibrated and combined to score every document.
+
+Only the sample of labelled documents comes to the driver. Pseudo-labels stay
+on the cluster: a classifier gets them as counts of good and bad documents for
+each term, which say how far its weights should lean.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.tables import map_batches
+from fxledger.llm.tables import map_batches, written
 
 _START = re.compile(r"\b[^\W\d_]{1,5}")
 _UPPER = bytes(range(65, 91))
@@ -43,9 +47,10 @@ def metadata_terms(source: str | None, lang: str | None, chars: int | None) -> s
 class Logistic:
     """Logistic regression on sets of terms, fitted by gradient descent."""
 
-    def __init__(self, rows: list[Collection[str]], good: np.ndarray, weight: np.ndarray, terms: int = 2000, steps: int = 300):
+    def __init__(self, rows: list[Collection[str]], good: np.ndarray, leaning: dict[str, float], terms: int = 2000, steps: int = 300):
         """Uses the ``terms`` terms whose share differs most between good and
-        bad rows, for its size."""
+        bad rows, for its size. ``leaning``: log-odds of terms, known from
+        elsewhere; the rows tell how much to add of them to the weights."""
         seen, in_good = Counter(), Counter()
         for row, g in zip(rows, good, strict=True):
             seen.update(row)
@@ -58,16 +63,24 @@ class Logistic:
         at = [np.fromiter((number[t] for t in row if t in number), "int64") for row in rows]
         row_of, term = np.repeat(np.arange(len(rows)), [len(a) for a in at]), np.concatenate(at)
         del at
-        w, bias, memory, bias_memory = np.zeros(len(used)), 0.0, np.full(len(used), 1e-6), 1e-6
+        leans = np.array([sum(leaning.get(t, 0.0) for t in row) for row in rows])
+        scale = leans.std() + 1e-9
+        whole = np.column_stack([np.ones(len(rows)), (leans - leans.mean()) / scale])  # what each row has once: a constant and its leaning
+        w, memory, v, v_memory = np.zeros(len(used)), np.full(len(used), 1e-6), np.zeros(2), np.full(2, 1e-6)
         for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row_of, w[term], len(rows)), -30, 30)))
-            error = weight * (p - good)
-            slope = np.bincount(term, error[row_of], len(used)) / weight.sum() + 1e-4 * w
+            p = 1 / (1 + np.exp(-np.clip(whole @ v + np.bincount(row_of, w[term], len(rows)), -30, 30)))
+            error = (p - good) / len(rows)
+            slope = np.bincount(term, error[row_of], len(used)) + 1e-4 * w
             memory += slope ** 2
             w -= 0.3 * slope / np.sqrt(memory)
-            bias_memory += (error.sum() / weight.sum()) ** 2
-            bias -= 0.3 * error.sum() / weight.sum() / bias_memory ** 0.5
-        self.weights, self.bias = {t: float(x) for t, x in zip(used, w, strict=True)}, float(bias)
+            slope = error @ whole + [0, 1e-3 * v[1]]
+            v_memory += slope ** 2
+            v -= 0.3 * slope / np.sqrt(v_memory)
+        lean = max(0.0, v[1]) / scale if leaning else 0.0
+        self.used, self.bias = used, float(v[0] - lean * leans.mean())
+        self.weights = {t: lean * x for t, x in leaning.items()}
+        for t, x in zip(used, w.tolist(), strict=True):
+            self.weights[t] = self.weights.get(t, 0.0) + x
 
     def score(self, row: Collection[str]) -> float:
         return self.bias + sum(self.weights[t] for t in self.weights.keys() & row)
@@ -89,24 +102,10 @@ def _combined(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
 class CoTrained:
     """Text and metadata classifiers and the weights that combine them."""
 
-    def __init__(self, rows: list[tuple[Collection[str], Collection[str], int | None]], rounds: int = 3, sure: float = 0.97):
-        """``rows``: text terms, metadata terms, and 1 (good), 0 or None (unlabelled)."""
-        labelled = [r for r in rows if r[2] is not None]
-        pool = [r for r in rows if r[2] is None]
-        if len({r[2] for r in labelled}) < 2:
-            raise ValueError("the labels need good and bad documents")
-        fit, held = [r for i, r in enumerate(labelled) if i % 4], labelled[::4]
-        extra: list[dict[int, int]] = [{}, {}]  # for each view: pool row -> pseudo-label
-        for _ in range(rounds):
-            self.views = []
-            for v in (0, 1):
-                own = [(r[v], r[2], 1.0) for r in fit] + [(pool[i][v], y, 0.3) for i, y in extra[v].items()]
-                terms, good, weight = zip(*own, strict=True)
-                self.views.append(Logistic(list(terms), np.array(good, float), np.array(weight)))
-            for v in (0, 1):
-                p = [1 / (1 + np.exp(-max(-30.0, min(30.0, self.views[v].score(r[v]))))) for r in pool]
-                extra[1 - v] = {i: int(x > 0.5) for i, x in enumerate(p) if max(x, 1 - x) >= sure}
-        self.weights = _combined(np.array([[self.views[v].score(r[v]) for v in (0, 1)] for r in held]), np.array([r[2] for r in held], float))
+    def __init__(self, views: list[Logistic], held: list[tuple[Collection[str], Collection[str], int]]):
+        """``held``: text terms, metadata terms and label of rows that the views weren't fitted on."""
+        self.views = views
+        self.weights = _combined(np.array([[view.score(r[v]) for v, view in enumerate(views)] for r in held]), np.array([r[2] for r in held], float))
 
     def probability(self, text: set[str], metadata: set[str]) -> float:
         x = self.weights @ [self.views[0].score(text), self.views[1].score(metadata), 1.0]
@@ -128,25 +127,79 @@ def _columns(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string"), F.length("text").alias("n_chars"))
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 3000) -> CoTrained | None:
-    """Co-train on at most ``labelled`` labelled and ``unlabelled`` other
-    documents, chosen by a hash of their ids. A document is good if its
+def _shown(docs: DataFrame, used: list[str]) -> DataFrame:
+    """What both views see of every document, written once: the numbers of its
+    terms in ``used``, and its metadata terms."""
+    number = {t: i for i, t in enumerate(used)}
+
+    def see(batches):
+        for b in batches:
+            columns = (b[c].to_pylist() for c in ("source", "lang", "n_chars"))
+            yield {"doc_id": b["doc_id"], "text_terms": [np.array([number[t] for t in number.keys() & text_terms(t.as_py())], "<i4").tobytes() for t in b["text"]],
+                   "metadata_terms": [sorted(metadata_terms(*m)) for m in zip(*columns, strict=True)]}
+
+    return written(map_batches(_columns(docs), see, "doc_id long, text_terms binary, metadata_terms array<string>"), "quality-terms")
+
+
+def _leanings(shown: DataFrame, views: list[Logistic], sure: float, terms: int = 2000) -> list[dict[str, float]]:
+    """For each view, the log-odds of terms among all documents of ``shown``
+    that the other view is ``sure`` about. Of metadata, the ``terms`` most frequent terms."""
+    def count(batches):
+        weights = np.array([views[0].weights[t] for t in views[0].used])
+        limit, text, metadata = np.log(sure / (1 - sure)), np.zeros((2, len(weights) + 1), "int64"), {}
+        for b in batches:
+            for data, seen in zip(b["text_terms"].to_pylist(), b["metadata_terms"].to_pylist(), strict=True):
+                at = np.frombuffer(data, "<i4")
+                by_text, by_metadata = views[0].bias + weights[at].sum(), views[1].score(set(seen))
+                if abs(by_metadata) >= limit:
+                    text[int(by_metadata > 0), at] += 1
+                    text[int(by_metadata > 0), -1] += 1
+                if abs(by_text) >= limit:
+                    for t in (*seen, ""):
+                        metadata.setdefault(t, [0, 0])[int(by_text > 0)] += 1
+        yield {"view": [0] * text.shape[1] + [1] * len(metadata), "term": [*views[0].used, "", *metadata],
+               "bad": [*text[0].tolist(), *(x[0] for x in metadata.values())], "good": [*text[1].tolist(), *(x[1] for x in metadata.values())]}
+
+    counts = map_batches(shown, count, "view int, term string, bad long, good long").groupBy("view", "term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    found: list[dict[str, tuple[int, int]]] = [{}, {}]
+    for r in counts.orderBy("view", F.desc(F.col("bad") + F.col("good")), "term").limit(len(views[0].used) + terms + 2).collect():
+        found[r["view"]][r["term"]] = r["bad"], r["good"]
+    out = []
+    for view in found:
+        bad, good = view.pop("", (0, 0))
+        share = (good + 1) / (good + bad + 2)
+        # Terms seen in few documents lean little.
+        out.append({t: float(np.log((g + 5 * share) / (b + 5 * (1 - share)) * (1 - share) / share)) for t, (b, g) in view.items()} if bad and good else {})
+    return out
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, rounds: int = 3, sure: float = 0.97) -> CoTrained | None:
+    """Co-train on at most ``labelled`` labelled documents, chosen by a hash of
+    their ids, and on all documents without a label. A document is good if its
     quality is 1 and it isn't toxic; labels with nulls aren't used. None if
     the labels don't show both kinds."""
     good = labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy("doc_id").agg(
         F.min(F.expr("int(quality = 1 and toxic = 0)")).alias("good"))
-    by_hash = (F.xxhash64("doc_id"), "doc_id")
-    some = good.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*by_hash).limit(labelled)
-    others = docs.select("doc_id").where("doc_id is not null").join(good, "doc_id", "left_anti").orderBy(*by_hash).limit(unlabelled)
-    chosen = some.union(others.select("doc_id", F.lit(None).cast("int")))
-    rows = _with_terms(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    chosen = good.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    found = _with_terms(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     known: dict[str, str] = {}  # documents share most terms: keep each once
     terms = lambda row: tuple(known.setdefault(t, t) for t in row)
-    chosen_rows = [(terms(r["text_terms"]), terms(r["metadata_terms"]), r["good"]) for r in rows.orderBy("doc_id").toLocalIterator()]
-    return CoTrained(chosen_rows) if {0, 1} <= {r[2] for r in chosen_rows} else None
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, labelled: int = 6000, unlabelled: int = 3000) -> DataFrame:
+    rows = [(terms(r["text_terms"]), terms(r["metadata_terms"]), r["good"]) for r in found.orderBy("doc_id").toLocalIterator()]
+    fit, held = [r for i, r in enumerate(rows) if i % 4], rows[::4]
+    if {r[2] for r in fit} != {0, 1}:
+        return None
+    leanings: list[dict[str, float]] = [{}, {}]
+    unlabelled = None
+    for turn in range(rounds):
+        if turn:
+            if unlabelled is None:
+                unlabelled = _shown(docs, views[0].used).join(good, "doc_id", "left_anti")
+            leanings = _leanings(unlabelled, views, sure)
+        views = [Logistic([r[v] for r in fit], np.array([r[2] for r in fit], float), leanings[v]) for v in (0, 1)]
+    return CoTrained(views, held)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, labelled: int = 6000) -> DataFrame:
     """``docs`` with quality_score, the probability that a document is good
     prose without abuse, and keep (score at least ``threshold``).
 
@@ -160,7 +213,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, la
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes) + ", quality_score double, keep boolean"
     if docs.isEmpty():
         return docs.selectExpr("*", "0D quality_score", "false keep")
-    model = train(docs, labels, labelled, unlabelled)
+    model = train(docs, labels, labelled)
     if model is None:
         return docs.selectExpr("*", "cast(null as double) quality_score", "true keep")
 

@@ -120,6 +120,20 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(docs.limit(0), table).count() == 0
 
 
+def test_all_unlabelled_documents_teach_the_other_view(spark):
+    """Made-up documents: no label names the source 'new', but the text view sees that its documents are bad."""
+    rows = []
+    for i in range(4000):
+        bad = i % 2 == 1
+        source = "new" if bad and i >= 400 and i % 4 == 1 else "b" if bad != (i % 10 == 0) else "a"
+        rows.append((i, "STOP SHOUTING!! NOW!!" if bad else "a calm and quiet sentence", "en", source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0), 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    metadata = quality.train(docs, labels).views[1]
+    assert metadata.weights["source new"] < 0 < metadata.weights["source a"]
+    assert "source new" not in quality.train(docs, labels, rounds=1).views[1].weights
+
+
 def test_labels_of_one_kind_reject_nothing(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "en", "a", 6) for i in range(5)], "doc_id long, text string, lang string, source string, n_chars long")
     good = spark.createDataFrame([(i, 1, 0) for i in range(3)], "doc_id long, quality int, toxic int")
