@@ -1,12 +1,14 @@
 """Physical plans: pushed filters, pruned columns, broadcast lookups, no Python."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
-from fxledger.operators import cleaning
-from fxledger.plans import runs
+from fxledger import schemas
+from fxledger.operators import arrivals, cleaning, facts, validation
+from fxledger.plans import batch, runs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -21,10 +23,10 @@ READ_ONLY = [
 ]
 
 
-def plan(df) -> str:
+def plan(df, mode="formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -84,3 +86,18 @@ def test_jdbc_range_scan_splits_and_pushes(spark, small, tmp_path):
     t = F.col("transaction_time")
     want = valid.where((t >= F.lit(start)) & (t < F.lit(end))).count()
     assert df.count() == want
+
+
+def delivered(spark, n=40):
+    """Rows made up for the test: every fourth has an unknown country."""
+    at = dt.datetime(2025, 3, 5, 10, tzinfo=dt.timezone.utc)
+    rows = [{"seq": i, "created_at": at, "transaction_id": f"TX-{i:010d}-0001", "user_id": "u", "country": "US" if i % 4 else "Nowhere", "currency": "USD",
+             "amount": "5", "product_category": "Books", "transaction_time": "2025-03-05 09:00:00", "batch_id": "b"} for i in range(n)]
+    names = schemas.RAW_TRANSACTIONS.fieldNames()
+    return spark.createDataFrame([tuple(r[c] for c in names) for r in rows], schemas.RAW_TRANSACTIONS)
+
+
+def test_only_rejects_carry_their_raw_fields(spark):
+    judged = facts.judged_first_versions(delivered(spark)).collect()
+    assert {r["is_valid"] for r in judged} == {True, False} and all((r["raw"] is None) == r["is_valid"] for r in judged)
+    assert {r["raw"]["country"] for r in judged if not r["is_valid"]} == {"Nowhere"}
