@@ -20,12 +20,15 @@ def revenue_vintages(judged: DataFrame, rate_book: DataFrame, as_of: datetime =
     that had landed counts. Each change of a transaction is a gain for one event
     day and a loss for another, and only those sums are carried through the days.
     """
-    valid = convert_to_usd(judged.where("is_valid"), rate_book).select(
-        "transaction_id", "seq", F.to_date("created_at").alias("since"), F.to_date("transaction_time").alias("event_day"), "usd_amount")
-    landed = valid.groupBy("transaction_id", "since").agg(F.max("seq").alias("seq"), F.max_by(F.struct("event_day", "usd_amount"), "seq").alias("now"))
+    # Rejected rows have no seq here and drop out after grouping: a filter before it would clean every row a second time.
+    versions = convert_to_usd(judged, rate_book).select(
+        "transaction_id", F.when(F.col("is_valid"), F.col("seq")).alias("seq"), F.to_date("created_at").alias("since"),
+        F.to_date("transaction_time").alias("event_day"), "usd_amount")
+    landed = versions.groupBy("transaction_id", "since").agg(
+        F.max("seq").alias("seq"), F.max_by("event_day", "seq").alias("event_day"), F.max_by("usd_amount", "seq").alias("usd_amount")).where("seq is not null")
     order = Window.partitionBy("transaction_id").orderBy("since")
     newest = landed.withColumn("before", F.max("seq").over(order.rowsBetween(Window.unboundedPreceding, -1))).where("before is null or seq > before")
-    states = newest.select("now.*", "since", F.lead("since").over(order).alias("until"))
+    states = newest.select("event_day", "usd_amount", "since", F.lead("since").over(order).alias("until"))
     moves = states.select("event_day", F.col("since").alias("day"), "usd_amount", F.lit(1).alias("n")).unionByName(
         states.where("until is not null").select("event_day", F.col("until").alias("day"), (-F.col("usd_amount")).alias("usd_amount"), F.lit(-1).alias("n")))
     daily = moves.groupBy("event_day", "day").agg(F.sum("usd_amount").alias("usd"), F.sum("n").alias("n"))

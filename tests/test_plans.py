@@ -101,3 +101,11 @@ def test_only_rejects_carry_their_raw_fields(spark):
     judged = facts.judged_first_versions(delivered(spark)).collect()
     assert {r["is_valid"] for r in judged} == {True, False} and all((r["raw"] is None) == r["is_valid"] for r in judged)
     assert {r["raw"]["country"] for r in judged if not r["is_valid"]} == {"Nowhere"}
+
+
+def test_vintages_clean_each_row_once(spark, small):
+    judged = validation.judge_transactions(cleaning.clean_transactions(delivered(spark)))
+    found = arrivals.revenue_vintages(judged, runs._tables(spark, small).rate_book())
+    optimized = plan(found, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("initcap(") == optimized.count("LogicalRDD") > 0
+    assert {(r["revenue"], r["transactions"]) for r in found.collect()} == {(150, 30)}
