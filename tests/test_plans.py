@@ -109,3 +109,10 @@ def test_vintages_clean_each_row_once(spark, small):
     optimized = plan(found, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("initcap(") == optimized.count("LogicalRDD") > 0
     assert {(r["revenue"], r["transactions"]) for r in found.collect()} == {(150, 30)}
+
+
+def test_rejects_of_many_batches_make_one_file_each(spark, tmp_path):
+    rows = delivered(spark).repartition(8).selectExpr("seq", "concat('day-', seq % 3) batch")
+    quarantine = batch.Quarantine(spark, f"{tmp_path}/rejects")
+    quarantine.write(rows)
+    assert quarantine.read().count() == 40 and all(len(list(d.glob("*.parquet"))) == 1 for d in tmp_path.glob("rejects/batch=*"))
