@@ -127,18 +127,19 @@ def _columns(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string"), F.length("text").alias("n_chars"))
 
 
-def _shown(docs: DataFrame, used: list[str]) -> DataFrame:
-    """What both views see of every document, written once: the numbers of its
-    terms in ``used``, and its metadata terms."""
+def _shown(docs: DataFrame, known: DataFrame, used: list[str]) -> DataFrame:
+    """What both views see of every document that isn't in ``known``, written once: the
+    numbers of its terms in ``used`` (65,536 at most), and its metadata terms."""
     number = {t: i for i, t in enumerate(used)}
 
     def see(batches):
         for b in batches:
             columns = (b[c].to_pylist() for c in ("source", "lang", "n_chars"))
-            yield {"doc_id": b["doc_id"], "text_terms": [np.array([number[t] for t in number.keys() & text_terms(t.as_py())], "<i4").tobytes() for t in b["text"]],
+            yield {"doc_id": b["doc_id"], "text_terms": [np.array([number[t] for t in number.keys() & text_terms(t.as_py())], "<u2").tobytes() for t in b["text"]],
                    "metadata_terms": [sorted(metadata_terms(*m)) for m in zip(*columns, strict=True)]}
 
-    return written(map_batches(_columns(docs), see, "doc_id long, text_terms binary, metadata_terms array<string>"), "quality-terms")
+    shown = map_batches(_columns(docs), see, "doc_id long, text_terms binary, metadata_terms array<string>")
+    return written(shown.join(known, "doc_id", "left_anti"), "quality-terms")
 
 
 def _leanings(shown: DataFrame, views: list[Logistic], sure: float, terms: int = 2000) -> list[dict[str, float]]:
@@ -149,7 +150,7 @@ def _leanings(shown: DataFrame, views: list[Logistic], sure: float, terms: int =
         limit, text, metadata = np.log(sure / (1 - sure)), np.zeros((2, len(weights) + 1), "int64"), {}
         for b in batches:
             for data, seen in zip(b["text_terms"].to_pylist(), b["metadata_terms"].to_pylist(), strict=True):
-                at = np.frombuffer(data, "<i4")
+                at = np.frombuffer(data, "<u2")
                 by_text, by_metadata = views[0].bias + weights[at].sum(), views[1].score(set(seen))
                 if abs(by_metadata) >= limit:
                     text[int(by_metadata > 0), at] += 1
@@ -193,7 +194,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = 6000, rounds: int
     for turn in range(rounds):
         if turn:
             if unlabelled is None:
-                unlabelled = _shown(docs, views[0].used).join(good, "doc_id", "left_anti")
+                unlabelled = _shown(docs, good, views[0].used)
             leanings = _leanings(unlabelled, views, sure)
         views = [Logistic([r[v] for r in fit], np.array([r[2] for r in fit], float), leanings[v]) for v in (0, 1)]
     return CoTrained(views, held)

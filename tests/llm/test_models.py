@@ -149,3 +149,9 @@ def test_looked_up_gains_equal_computed_ones():
     for o, c, n, got in zip(own, cell, times, gains.of(own, cell, times), strict=True):
         left = gains.beside[c] - n * (np.arange(kinds) == o)
         assert np.allclose(got, f(left + n) - f(left))
+
+
+def test_labelled_documents_are_left_out_of_the_stored_terms(spark):
+    docs = spark.createDataFrame([(i, "plain words", "web", "en") for i in range(6)] + [(None, "odd", "web", "en")], "doc_id long, text string, source string, lang string")
+    shown = quality._shown(docs, docs.where("doc_id < 4").select("doc_id"), ["plai", "plain", "absent", "odd"]).collect()
+    assert {(r["doc_id"], tuple(sorted(np.frombuffer(r["text_terms"], "<u2")))) for r in shown} == {(4, (0, 1)), (5, (0, 1)), (None, (3,))}
