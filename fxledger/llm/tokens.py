@@ -17,6 +17,8 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
+_SPACES = re.compile(rb"[\t-\r ][\t-\r ]")
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: White space next to a space, or white space beyond ASCII: tokens may cross a cut there.
 _RUNS = re.compile(rb" [\t-\r ]|[\t-\r] |\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _COMBINING = re.compile(rb"[\xcc\xcd]")
@@ -39,13 +41,21 @@ class _Pieces(dict):
         self.model, self.letters = model, _byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        if piece.isascii() and piece[1:].isalpha():  # letters stand for themselves
+            shown = self.letters[ord(piece[0])] + piece[1:]
+        else:
+            shown = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(shown)]
         out = self[piece] = pack(f"<{len(ids)}I", *ids)
         return out
 
 
 class TextEncoder(dict):
-    """Encodes texts to little-endian unsigned 32-bit ids; a dict of the words met so far."""
+    """Encodes texts to little-endian unsigned 32-bit ids; a dict of the words met so far.
+
+    Where white space leads the next word, a key that doesn't begin with a line
+    break stands for the word after a space.
+    """
 
     def __init__(self, path: str, remembered: int = 500_000):
         """``path``: a tokenizer file whose pre-tokenizer is byte-level, with
@@ -63,19 +73,23 @@ class TextEncoder(dict):
         return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.normalizer and not (text.isascii() and text == text.lower()):
-            normal = self.normalizer.normalize_str(text)
-            out = self._line_part(normal) if normal.rstrip(_MARKS).isalpha() else self._whole(text)
-        elif not self.drops_space and "\n" in text[1:-1] and "\n\n" not in text:
-            first, *rest = text.split("\n")
-            parts = [self._line_part(first)] + [p for r in rest for p in (self._line_part("\n"), self._line_part(r))]
-            out = b"".join(parts)
+        text = word.decode() if self.drops_space or word[:1] == b"\n" else " " + word.decode()
+        if not self.normalizer and text[0] == " " and text[1:].isalpha():  # most words, so without further calls
+            out = self.pieces[text]
         else:
-            out = self._line_part(text)
+            out = self._word(text)
         self[word] = out
         return out
 
+    def _word(self, text: str) -> bytes:
+        if self.normalizer and not (text.isascii() and text == text.lower()):
+            normal = self.normalizer.normalize_str(text)
+            return self._line_part(normal) if normal.rstrip(_MARKS).isalpha() else self._whole(text)
+        if not self.drops_space and "\n" in text[:-1] and not _SPACES.search(text.encode()):
+            first, *rest = text.split("\n")
+            return self._line_part(first) + b"".join(self.pieces["\n"] + self._line_part(r) for r in rest)
+        return self._line_part(text)
+
     def _line_part(self, text: str) -> bytes:
         core = text.rstrip(_MARKS)
         letters = core if self.drops_space else core.removeprefix(" ")
@@ -88,14 +102,17 @@ class TextEncoder(dict):
         lower = raw.lower()
         if any(t in lower for t in self.added):  # in capitals it is ordinary text, but its lower-cased word isn't
             return self._whole(text)
+        start = b""
         if self.drops_space:
             words = (raw if _COMBINING.search(raw) else lower).split()
-        elif _RUNS.search(raw):
-            return self._whole(text)
         else:
-            head, *rest = raw.split(b" ")
-            words = [head, *[b" " + w for w in rest]]
-        out = b"".join(map(self.__getitem__, words))
+            if not _SPACES.search(raw) and (raw.isascii() or not _WIDE_SPACE.search(text)):
+                raw = raw.replace(b"\n", b" \n")  # a single line break is a piece of its own
+            elif _RUNS.search(raw):
+                return self._whole(text)
+            head, *words = raw.split(b" ")
+            start = self._word(head.decode())
+        out = start + b"".join(map(self.__getitem__, words))
         if len(self) > self.limit:
             self.clear()
             self.pieces.clear()

@@ -59,6 +59,16 @@ def test_word_by_word_encoding_equals_whole_encoding(name, texts):
         assert encoder.encode(t) == b"".join(x.to_bytes(4, "little") for x in whole.encode(t, add_special_tokens=False).ids), repr(t)
 
 
+def test_encoder_remembers_words_not_pairs():
+    """Words on both sides of a line break are remembered one by one."""
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    words = [a + b for a in "abcde" for b in "vwxyz"]
+    for a in words:
+        for b in words:
+            assert encoder.encode(f"so {a}\n{b} on") == encoder._whole(f"so {a}\n{b} on")
+    assert len(encoder) <= 2 * len(words) + 1
+
+
 def test_best_fit_packing(spark, texts):
     docs, path, capacity = frame(spark, texts), tokenizer_file("word_bpe_49k.json"), 64
     rows = packing.pack_documents(docs, path, capacity, keep_ids=True).collect()
