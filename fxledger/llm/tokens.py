@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from functools import lru_cache
+from itertools import count
 from struct import pack
 
 from tokenizers import Tokenizer
@@ -22,32 +24,18 @@ _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 #: White space next to a space, or white space beyond ASCII: tokens may cross a cut there.
 _RUNS = re.compile(rb" [\t-\r ]|[\t-\r] |\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _COMBINING = re.compile(rb"[\xcc\xcd]")
-_MARKS = ".,!|*#$%&?:;"
+_MARKS = b".,!|*#$%&?:;"
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level tokenizers write for each byte: printable
-    Latin-1 stands for itself, the others follow from U+0100 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+def _byte_letters() -> str:
+    """The letters that byte-level tokenizers write for the bytes 0 to 255:
+    printable Latin-1 stands for itself, the others follow from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = count(256)
+    return "".join(chr(b if b in shown else next(hidden)) for b in range(256))
 
 
-class _Pieces(dict):
-    """Ids of letter runs and of runs of marks, from the model itself."""
-
-    def __init__(self, model):
-        super().__init__()
-        self.model, self.letters = model, _byte_letters()
-
-    def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece[1:].isalpha():  # letters stand for themselves
-            shown = self.letters[ord(piece[0])] + piece[1:]
-        else:
-            shown = piece.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.model.tokenize(shown)]
-        out = self[piece] = pack(f"<{len(ids)}I", *ids)
-        return out
+_LETTERS = _byte_letters()
 
 
 class TextEncoder(dict):
@@ -66,35 +54,48 @@ class TextEncoder(dict):
         self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalizer, self.limit = self.tokenizer.normalizer, remembered
         self.drops_space = not self._whole(" ")
-        self.pieces = _Pieces(self.tokenizer.model)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.marks: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def _piece(self, piece: bytes) -> bytes:
+        """Ids of a run of letters or of marks, from the model itself."""
+        ids = [t.id for t in self.tokenize(charmap_decode(piece, "strict", _LETTERS)[0])]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _run_of_marks(self, marks: bytes) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._piece(marks)
+        return self.marks[marks]
+
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode() if self.drops_space or word[:1] == b"\n" else " " + word.decode()
-        if not self.normalizer and text[0] == " " and text[1:].isalpha():  # most words, so without further calls
-            out = self.pieces[text]
+        core = word.rstrip(_MARKS)
+        if len(core) < len(word) and core[-1:].isalpha():  # most words are also met without their marks
+            out = self[core] + self._run_of_marks(word[len(core):])
+        elif word.isalpha() and word.islower() if self.normalizer else word.decode().isalpha():
+            out = self._piece(word if self.drops_space else b" " + word)
         else:
-            out = self._word(text)
+            out = self._word(word.decode() if self.drops_space or word[:1] == b"\n" else " " + word.decode())
         self[word] = out
         return out
 
     def _word(self, text: str) -> bytes:
         if self.normalizer and not (text.isascii() and text == text.lower()):
             normal = self.normalizer.normalize_str(text)
-            return self._line_part(normal) if normal.rstrip(_MARKS).isalpha() else self._whole(text)
+            return self._line_part(normal) if normal.rstrip(_MARKS.decode()).isalpha() else self._whole(text)
         if not self.drops_space and "\n" in text[:-1] and not _SPACES.search(text.encode()):
             first, *rest = text.split("\n")
-            return self._line_part(first) + b"".join(self.pieces["\n"] + self._line_part(r) for r in rest)
+            return self._line_part(first) + b"".join(self._run_of_marks(b"\n") + self._line_part(r) for r in rest)
         return self._line_part(text)
 
     def _line_part(self, text: str) -> bytes:
-        core = text.rstrip(_MARKS)
+        core = text.rstrip(_MARKS.decode())
         letters = core if self.drops_space else core.removeprefix(" ")
         if letters.isalpha():
-            return self.pieces[core] + (self.pieces[text[len(core):]] if len(core) < len(text) else b"")
+            return self._piece(core.encode()) + (self._run_of_marks(text[len(core):].encode()) if len(core) < len(text) else b"")
         return self._whole(text) if text else b""
 
     def encode(self, text: str | None) -> bytes:
@@ -115,7 +116,7 @@ class TextEncoder(dict):
         out = start + b"".join(map(self.__getitem__, words))
         if len(self) > self.limit:
             self.clear()
-            self.pieces.clear()
+            self.marks.clear()
         return out
 
 

@@ -69,6 +69,16 @@ def test_encoder_remembers_words_not_pairs():
     assert len(encoder) <= 2 * len(words) + 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_remembers_each_word_once(name):
+    encoder = TextEncoder(tokenizer_file(name))
+    words = [a + b for a in "abcdefghij" for b in "vwxyz"]
+    text = "so " + " ".join(words) + " " + ". ".join(words) + "."
+    assert encoder.encode(text) == encoder._whole(text)
+    remembered = [encoder, *(v for v in vars(encoder).values() if isinstance(v, dict))]
+    assert sum(map(len, remembered)) <= 2 * len(words) + 2  # with and without a mark, the mark, and "so"
+
+
 def test_best_fit_packing(spark, texts):
     docs, path, capacity = frame(spark, texts), tokenizer_file("word_bpe_49k.json"), 64
     rows = packing.pack_documents(docs, path, capacity, keep_ids=True).collect()
