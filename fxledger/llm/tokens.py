@@ -19,7 +19,7 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
-_SPACES = re.compile(rb"[\t-\r ][\t-\r ]")
+_ONE_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: White space next to a space, or white space beyond ASCII: tokens may cross a cut there.
 _RUNS = re.compile(rb" [\t-\r ]|[\t-\r] |\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -38,6 +38,10 @@ def _byte_letters() -> str:
 _LETTERS = _byte_letters()
 
 
+def _adjoining_spaces(raw: bytes) -> bool:
+    return b"  " in raw.translate(_ONE_SPACE)  # several times faster than a regex
+
+
 class TextEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids; a dict of the words met so far.
 
@@ -86,7 +90,7 @@ class TextEncoder(dict):
         if self.normalizer and not (text.isascii() and text == text.lower()):
             normal = self.normalizer.normalize_str(text)
             return self._line_part(normal) if normal.rstrip(_MARKS.decode()).isalpha() else self._whole(text)
-        if not self.drops_space and "\n" in text[:-1] and not _SPACES.search(text.encode()):
+        if not self.drops_space and "\n" in text[:-1] and not _adjoining_spaces(text.encode()):
             first, *rest = text.split("\n")
             return self._line_part(first) + b"".join(self._run_of_marks(b"\n") + self._line_part(r) for r in rest)
         return self._line_part(text)
@@ -107,7 +111,7 @@ class TextEncoder(dict):
         if self.drops_space:
             words = (raw if _COMBINING.search(raw) else lower).split()
         else:
-            if not _SPACES.search(raw) and (raw.isascii() or not _WIDE_SPACE.search(text)):
+            if not _adjoining_spaces(raw) and (raw.isascii() or not _WIDE_SPACE.search(text)):
                 raw = raw.replace(b"\n", b" \n")  # a single line break is a piece of its own
             elif _RUNS.search(raw):
                 return self._whole(text)
